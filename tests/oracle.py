@@ -33,6 +33,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits)
+    if isinstance(v, pd.Timestamp):
+        return v.date() if v == v.normalize() else v.to_pydatetime()
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     if isinstance(v, (list, tuple)):

@@ -458,3 +458,41 @@ SELECT q.player, q.pos, trim(p.pname) AS pname, p.height, p.weight,
   CAST({DEFAULT_SEASON} - CASE WHEN regexp_matches(trim(p.dob), '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$')
     THEN year(try_strptime(trim(p.dob), '%m/%d/%Y')) END AS INTEGER) AS age
 FROM projected q LEFT JOIN player p ON p.player = q.player"""
+
+
+# ---------------------------------------------------------------- the current projection table
+
+def projection_ingest(spark: SparkSession, folder: str, table_path: str | None = None,
+                      providers: Sequence[str] | None = None,
+                      positions: Sequence[str] = DEFAULT_POSITIONS,
+                      season: int = DEFAULT_SEASON, week: int = DEFAULT_WEEK) -> DataFrame:
+    """Upsert the chosen provider lines into the current projection table.
+
+    The table keeps the newest scrape per provider, player, season and week;
+    a rerun, or a run restarted after a stop, leaves the same table.
+    """
+    from yardline.operators.upsert import upsert_newest
+    from yardline.session import fresh_path
+    lines = select_lines(read_table(spark, folder, "projection"), providers=providers,
+                         positions=positions, season=season, week=week)
+    path = table_path or fresh_path(spark, "projection_current")
+    return upsert_newest(spark, path, lines, PROJECTION_KEYS, "scraped_at")
+
+
+
+_NEWEST_LINES_SQL = """
+newest AS (SELECT data_src, player, season, week, max(scraped_at) AS m
+           FROM filtered GROUP BY data_src, player, season, week)
+SELECT DISTINCT f.* FROM filtered f JOIN newest n
+  ON n.data_src = f.data_src AND n.player = f.player AND n.season = f.season
+ AND n.week = f.week AND f.scraped_at = n.m"""
+
+# the current table after ingesting the default selection
+PROJECTION_INGEST_SQL = f"""WITH filtered AS (
+  SELECT * FROM projection WHERE season = {DEFAULT_SEASON} AND week = {DEFAULT_WEEK}
+    AND pos IN ({", ".join(f"'{p}'" for p in DEFAULT_POSITIONS)})),
+{_NEWEST_LINES_SQL}"""
+
+# the current table after streaming every line of every provider, season and week
+PROJECTION_STREAM_LATEST_SQL = f"""WITH filtered AS (SELECT * FROM projection),
+{_NEWEST_LINES_SQL}"""
