@@ -18,8 +18,11 @@ from yardline.operators.glm import fit_logistic_map
 from yardline.operators.logit_posterior import softplus, summarize_posterior
 from yardline.plans import cohorts
 from yardline.plans.cohorts import DEFAULT_SEASON
+from yardline.session import ensure_checkpoint_dir
 
 PRIOR_SD = 5.0
+DENSITY_POINTS = 512
+DENSITY_HALF_WIDTH = 4.0     # coefficient density grids span estimate +/- 4 sd
 EXACT_REPLICATE_LIMIT = 10_000   # above this cohort size, a normal curve is used
 REPLICATE_GRID_POINTS = 2001
 
@@ -150,6 +153,75 @@ def build_logit_regression(cohort_full: DataFrame, prior_sd: float = PRIOR_SD) -
     return spark.createDataFrame(rows, "term string, estimate double, sd double, n bigint")
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    A study reads its cohort several times (posteriors, checks, rates); the
+    reliable checkpoint keeps the scans of the stat lines and reports from
+    being repeated and cuts the lineage, so a lost executor re-reads the
+    stored cohort instead of recomputing it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def build_injury_risk_study(skill: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
+    """Pooled and per-position injury posteriors with both predictive checks.
+
+    One long report: ``part`` is ``pooled_posterior``, ``position_posterior``,
+    ``pooled_check`` or ``position_check``; the posterior columns are filled
+    on posterior rows, the check columns on check rows (``pos`` NULL is the
+    whole cohort).
+    """
+    skill = pinned(skill)
+    parts = [
+        build_logit_pooled(skill, prior_sd).select(
+            F.lit("pooled_posterior").alias("part"), F.lit(None).cast("string").alias("pos"),
+            *POSTERIOR_COLUMNS),
+        build_logit_by_group(skill, prior_sd).select(
+            F.lit("position_posterior").alias("part"), "pos", *POSTERIOR_COLUMNS),
+        build_predictive_check_pooled(skill, prior_sd).select(
+            F.lit("pooled_check").alias("part"), "*"),
+        build_predictive_check_by_group(skill, prior_sd).select(
+            F.lit("position_check").alias("part"), "*"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def coefficient_densities(coefficients: DataFrame, points: int = DENSITY_POINTS,
+                          half_width: float = DENSITY_HALF_WIDTH) -> DataFrame:
+    """Normal (Laplace) posterior density of each coefficient on a grid.
+
+    ``coefficients`` has ``term, estimate, sd``; the grid has ``points``
+    evenly spaced values over estimate +/- ``half_width`` sd.
+    """
+    step = 2.0 * half_width / (points - 1)
+    g = coefficients.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    x = F.col("estimate") + F.col("sd") * (F.lit(-half_width) + F.lit(step) * F.col("point"))
+    g = g.withColumn("x", x)
+    u = (F.col("x") - F.col("estimate")) / F.col("sd")
+    dens = F.exp(-u * u / 2.0) / (F.col("sd") * F.lit(2.5066282746310002))
+    return g.select("term", F.col("point").cast("int").alias("point"), "x",
+                    dens.alias("density"))
+
+
+def build_injury_regression_study(cohort_full: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
+    """Logistic regression of injury on position, height and weight, with the
+    approximate posterior density of every coefficient.
+
+    One long report: ``part`` ``coefficient`` rows carry ``term, estimate,
+    sd, n``; ``density`` rows carry ``term, point, x, density``.
+    """
+    coefs = build_logit_regression(pinned(cohort_full), prior_sd)
+    dens = coefficient_densities(coefs.select("term", "estimate", "sd"))
+    return (coefs.select(F.lit("coefficient").alias("part"), "*")
+                 .unionByName(dens.select(F.lit("density").alias("part"), "*"),
+                              allowMissingColumns=True))
+
+
 # ---------------------------------------------------------------- analyses on a table folder
 
 def _skill(spark, folder, season):
@@ -192,3 +264,15 @@ def design_matrix(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON
 def logit_regression(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """Logistic regression of injury on position, height and weight."""
     return build_logit_regression(cohorts.injury_cohort_full(spark, folder, season))
+
+
+def injury_risk_by_position_study(spark: SparkSession, folder: str,
+                                  season: int = DEFAULT_SEASON) -> DataFrame:
+    """Whole injury-risk job: cohort, pooled and per-position posteriors, predictive checks."""
+    return build_injury_risk_study(_skill(spark, folder, season))
+
+
+def injury_regression_study(spark: SparkSession, folder: str,
+                            season: int = DEFAULT_SEASON) -> DataFrame:
+    """Whole regression job: cohort without K, LS and orphans, fit, coefficient densities."""
+    return build_injury_regression_study(cohorts.injury_cohort_full(spark, folder, season))

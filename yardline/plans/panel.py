@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from yardline.operators.beta_binomial import fit_beta_binomial
 from yardline.plans.seasons import FIRST_WEEK, LAST_WEEK, SKILL_POSITIONS
+from yardline.session import ensure_checkpoint_dir
 from yardline.sources.tables import read_table
 
 # readable metric name, stat-line column
@@ -199,6 +200,37 @@ def build_season_smoothed_rates(wide: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def build_panel_coverage(panel: DataFrame) -> DataFrame:
+    """Per season: panel rows and the weeks of them with a recorded stat line."""
+    return panel.groupBy("seas").agg(F.count(F.lit(1)).alias("panel_rows"),
+                                     F.sum("games").cast("long").alias("filled_weeks"))
+
+
+def build_weekly_rates_study(offense: DataFrame, player: DataFrame, game: DataFrame) -> DataFrame:
+    """The whole weekly-rates job as one long report.
+
+    ``part`` is ``panel`` (per season: ``metric`` panel_rows or filled_weeks,
+    ``count``), ``histogram`` (per position, metric and bin: ``value`` the bin
+    centre, ``count``) or ``rate`` (per player-season and metric, the thirteen
+    totals and nine smoothed rates in ``value``).  The season table is
+    computed once and stored in the checkpoint folder; histogram, priors and
+    pooled rates all read it.
+    """
+    ensure_checkpoint_dir(offense.sparkSession)
+    coverage = build_panel_coverage(build_weekly_panel(offense, player, game)).unpivot(
+        ["seas"], ["panel_rows", "filled_weeks"], "metric", "count")
+    wide = build_season_wide(offense, player, game).checkpoint(eager=True)
+    hist = build_histogram_faceted(wide).select(
+        "pos1", "metric", "bin", F.col("center").alias("value"), "count")
+    rates = build_season_smoothed_rates(wide).join(
+        wide.select("player", "seas", "pos1"), ["player", "seas"])
+    parts = [coverage.select(F.lit("panel").alias("part"), "*"),
+             hist.select(F.lit("histogram").alias("part"), "*"),
+             rates.select(F.lit("rate").alias("part"), "*")]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(
+        "part", "player", "seas", "pos1", "metric", "bin", "value", "count")
+
+
 # ---------------------------------------------------------------- analyses on a table folder
 
 def _wide(spark, folder):
@@ -254,6 +286,13 @@ def season_smoothed_rates(spark: SparkSession, folder: str) -> DataFrame:
     return build_season_smoothed_rates(_wide(spark, folder))
 
 
+def weekly_rates_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole weekly-rates job: panel coverage, faceted histograms, totals and smoothed rates."""
+    return build_weekly_rates_study(read_table(spark, folder, "offense"),
+                                    read_table(spark, folder, "player"),
+                                    read_table(spark, folder, "game"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _LINES_CTE_SQL = f"""
