@@ -4,8 +4,9 @@ For pairs (x successes of n trials) the beta-binomial log-likelihood is, up
 to a constant, sum_j [A_j ln(a + j) + B_j ln(b + j) - C_j ln(a + b + j)]
 where A_j, B_j and C_j count the pairs with x > j, n - x > j and n > j.  So a
 group is summarised by three histograms with max(n) rows, however many
-pairs it has.  The histograms are built with one ``groupBy``; each group's
-fit then runs in ``applyInPandas`` on that bounded table: the mean
+pairs it has, and past small j only the runs of equal counts matter (see
+:class:`Counts`).  The histograms are built with one ``groupBy``; each
+group's fit then runs in ``applyInPandas`` on that bounded table: the mean
 mu = a / (a + b) is solved by safeguarded Newton steps (the likelihood is
 concave in mu for a fixed a + b) for a whole grid of log(a + b) values at once, and the grid is
 refined by successively finer grids, capped from above.  A capped group
@@ -25,7 +26,80 @@ MAX_CONCENTRATION = 1e6
 MIN_CONCENTRATION = 1e-4
 
 
-def _best_means(phis: np.ndarray, A, B, j) -> np.ndarray:
+HEAD = 256   # counts up to this j are summed term by term; beyond it, by runs
+
+
+class Counts:
+    """One of the arrays A, B or C: term-by-term below ``HEAD``, constant runs above.
+
+    A count array is a step function of j; past the first ``HEAD`` entries its
+    sums sum_j c_j f(s + j) are taken run by run in closed form (log-gamma,
+    digamma and trigamma differences, whose series are exact to double
+    precision at arguments of at least ``HEAD``).  The cost of a fit is then
+    bounded by the number of distinct counts, not by the largest count.
+    """
+
+    def __init__(self, above: np.ndarray):
+        self.head = above[:HEAD]
+        self.j = np.arange(len(self.head), dtype=float)
+        tail = above[HEAD:]
+        if len(tail):
+            cut = np.flatnonzero(np.diff(tail)) + 1
+            lo = np.concatenate([[0], cut])
+            hi = np.concatenate([cut, [len(tail)]])
+            keep = tail[lo] != 0
+            self.lo = (lo[keep] + HEAD).astype(float)
+            self.hi = (hi[keep] + HEAD).astype(float)
+            self.cnt = tail[lo][keep]
+        else:
+            self.lo = self.hi = self.cnt = np.zeros(0)
+
+    def any(self) -> bool:
+        return bool(self.head.any() or self.cnt.any())
+
+    def total(self) -> float:
+        return float(self.head.sum() + (self.cnt * (self.hi - self.lo)).sum())
+
+    def _runs(self, fn, shift):
+        if not len(self.cnt):
+            return np.zeros(shift.shape[0])
+        return (self.cnt * (fn(shift + self.hi) - fn(shift + self.lo))).sum(axis=1)
+
+    def log_sum(self, shift):
+        """sum_j c_j ln(shift + j) for every row of ``shift`` (shape (k, 1))."""
+        return (self.head * np.log(shift + self.j)).sum(axis=1) + self._runs(_lgamma_large, shift)
+
+    def inv_sum(self, shift):
+        """sum_j c_j / (shift + j)."""
+        return (self.head / (shift + self.j)).sum(axis=1) + self._runs(_digamma_large, shift)
+
+    def inv2_sum(self, shift):
+        """sum_j c_j / (shift + j)^2."""
+        return (self.head / (shift + self.j) ** 2).sum(axis=1) - self._runs(_trigamma_large, shift)
+
+
+def _lgamma_large(z):
+    """ln Gamma(z) for z >= HEAD (Stirling series)."""
+    r = 1.0 / z
+    r2 = r * r
+    return ((z - 0.5) * np.log(z) - z + 0.5 * np.log(2.0 * np.pi)
+            + r * (1.0 / 12 - r2 * (1.0 / 360 - r2 / 1260)))
+
+
+def _digamma_large(z):
+    """digamma(z) for z >= HEAD (asymptotic series)."""
+    r2 = 1.0 / (z * z)
+    return np.log(z) - 0.5 / z - r2 * (1.0 / 12 - r2 * (1.0 / 120 - r2 / 252))
+
+
+def _trigamma_large(z):
+    """trigamma(z) for z >= HEAD (asymptotic series)."""
+    r = 1.0 / z
+    r2 = r * r
+    return r + 0.5 * r2 + r * r2 * (1.0 / 6 - r2 * (1.0 / 30 - r2 / 42))
+
+
+def _best_means(phis: np.ndarray, A: Counts, B: Counts) -> np.ndarray:
     """For each concentration in ``phis``, the mean maximising the likelihood.
 
     The likelihood is concave in the mean, so Newton steps kept inside a
@@ -39,12 +113,12 @@ def _best_means(phis: np.ndarray, A, B, j) -> np.ndarray:
     if not B.any():
         return hi
     ph = phis[:, None]
-    m = np.full(phis.shape, A.sum() / (A.sum() + B.sum()))
+    m = np.full(phis.shape, A.total() / (A.total() + B.total()))
     for _ in range(100):
         mm = m[:, None]
-        da, db = mm * ph + j, (1.0 - mm) * ph + j
-        slope = (A / da).sum(axis=1) - (B / db).sum(axis=1)
-        curve = -(A * ph / da ** 2).sum(axis=1) - (B * ph / db ** 2).sum(axis=1)
+        sa, sb = mm * ph, (1.0 - mm) * ph
+        slope = A.inv_sum(sa) - B.inv_sum(sb)
+        curve = -phis * (A.inv2_sum(sa) + B.inv2_sum(sb))
         up = slope > 0
         lo = np.where(up, m, lo)
         hi = np.where(up, hi, m)
@@ -57,28 +131,27 @@ def _best_means(phis: np.ndarray, A, B, j) -> np.ndarray:
     return m
 
 
-def _profile(ts: np.ndarray, A, B, C, j):
+def _profile(ts: np.ndarray, A: Counts, B: Counts, C: Counts):
     """Profile log-likelihood over log-concentrations ``ts`` and the best means."""
     phis = np.exp(ts)
-    mus = _best_means(phis, A, B, j)
+    mus = _best_means(phis, A, B)
     a, b, ph = (mus * phis)[:, None], ((1.0 - mus) * phis)[:, None], phis[:, None]
-    ll = (A * np.log(a + j)).sum(axis=1) + (B * np.log(b + j)).sum(axis=1) \
-        - (C * np.log(ph + j)).sum(axis=1)
+    ll = A.log_sum(a) + B.log_sum(b) - C.log_sum(ph)
     return ll, mus
 
 
 def fit_histograms(A: np.ndarray, B: np.ndarray, C: np.ndarray,
                    cap: float = MAX_CONCENTRATION):
     """(alpha, beta, capped) maximising the likelihood given the three count arrays."""
-    j = np.arange(len(C), dtype=float)
+    A, B, C = Counts(A), Counts(B), Counts(C)
     ts = np.linspace(np.log(MIN_CONCENTRATION), np.log(cap), 161)
     for _ in range(4):
-        ll, mus = _profile(ts, A, B, C, j)
+        ll, mus = _profile(ts, A, B, C)
         i = int(np.argmax(ll))
         if i == len(ts) - 1 and ts[-1] >= np.log(cap):
             return mus[i] * cap, (1.0 - mus[i]) * cap, True
         ts = np.linspace(ts[max(i - 1, 0)], ts[min(i + 1, len(ts) - 1)], 41)
-    ll, mus = _profile(ts, A, B, C, j)
+    ll, mus = _profile(ts, A, B, C)
     i = int(np.argmax(ll))
     phi = float(np.exp(ts[i]))
     return mus[i] * phi, (1.0 - mus[i]) * phi, False
