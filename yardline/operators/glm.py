@@ -55,14 +55,20 @@ def fit_logistic_map(design: DataFrame, width: int, prior_sd: float = 5.0,
 
     def evaluate(beta):
         eta = _linear(beta, feats)
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        w = F.col("m") * p * (F.lit(1.0) - p)
-        r = F.col("sy") - F.col("m") * p
-        aggs = [F.sum(F.col("sy") * eta - F.col("m") * softplus(eta)).alias("ll")]
-        aggs += [F.sum(r * feats[i]).alias(f"g{i}") for i in range(k)]
-        aggs += [F.sum(w * feats[i] * feats[j]).alias(f"h{i}_{j}")
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))
+        # the linear predictor, weight and residual are projected once per row,
+        # so the many sums below refer to columns instead of repeating them
+        scored = rows.select(*[f.alias(f"_f{i}") for i, f in enumerate(feats)], "m", "sy",
+                             eta.alias("_eta")).select(
+            "*", (F.col("m") * p * (F.lit(1.0) - p)).alias("_w"),
+            (F.col("sy") - F.col("m") * p).alias("_r"))
+        f = [F.col(f"_f{i}") for i in range(k)]
+        aggs = [F.sum(F.col("sy") * F.col("_eta") - F.col("m") * softplus(F.col("_eta")))
+                .alias("ll")]
+        aggs += [F.sum(F.col("_r") * f[i]).alias(f"g{i}") for i in range(k)]
+        aggs += [F.sum(F.col("_w") * f[i] * f[j]).alias(f"h{i}_{j}")
                  for i in range(k) for j in range(i, k)]
-        row = rows.agg(*aggs).first()
+        row = scored.agg(*aggs).first()
         grad = np.array([row[f"g{i}"] for i in range(k)]) - prec * beta
         hess = np.zeros((k, k))
         for i in range(k):

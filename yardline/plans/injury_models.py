@@ -18,7 +18,7 @@ from yardline.operators.glm import fit_logistic_map
 from yardline.operators.logit_posterior import softplus, summarize_posterior
 from yardline.plans import cohorts
 from yardline.plans.cohorts import DEFAULT_SEASON
-from yardline.session import ensure_checkpoint_dir
+from yardline.session import pin
 
 PRIOR_SD = 5.0
 DENSITY_POINTS = 512
@@ -143,8 +143,9 @@ def build_design_matrix(cohort_full: DataFrame, levels: list[str] | None = None)
 def build_logit_regression(cohort_full: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
     """Posterior mode and Laplace sd per term of the injury logistic regression."""
     spark = cohort_full.sparkSession
-    levels = design_levels(cohort_full)
-    design = build_design_matrix(cohort_full, levels)
+    complete = pin(_complete(cohort_full))
+    levels = design_levels(complete)
+    design = build_design_matrix(complete, levels)
     width = len(levels) - 1 + 2
     n = design.count()
     beta, cov, _, _ = fit_logistic_map(design, width, prior_sd)
@@ -153,18 +154,6 @@ def build_logit_regression(cohort_full: DataFrame, prior_sd: float = PRIOR_SD) -
     return spark.createDataFrame(rows, "term string, estimate double, sd double, n bigint")
 
 
-def pinned(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the shared checkpoint folder.
-
-    A study reads its cohort several times (posteriors, checks, rates); the
-    reliable checkpoint keeps the scans of the stat lines and reports from
-    being repeated and cuts the lineage, so a lost executor re-reads the
-    stored cohort instead of recomputing it.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def build_injury_risk_study(skill: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
     """Pooled and per-position injury posteriors with both predictive checks.
 
@@ -173,7 +162,7 @@ def build_injury_risk_study(skill: DataFrame, prior_sd: float = PRIOR_SD) -> Dat
     on posterior rows, the check columns on check rows (``pos`` NULL is the
     whole cohort).
     """
-    skill = pinned(skill)
+    skill = pin(skill)
     parts = [
         build_logit_pooled(skill, prior_sd).select(
             F.lit("pooled_posterior").alias("part"), F.lit(None).cast("string").alias("pos"),
@@ -215,7 +204,7 @@ def build_injury_regression_study(cohort_full: DataFrame, prior_sd: float = PRIO
     One long report: ``part`` ``coefficient`` rows carry ``term, estimate,
     sd, n``; ``density`` rows carry ``term, point, x, density``.
     """
-    coefs = build_logit_regression(pinned(cohort_full), prior_sd)
+    coefs = build_logit_regression(cohort_full, prior_sd)
     dens = coefficient_densities(coefs.select("term", "estimate", "sd"))
     return (coefs.select(F.lit("coefficient").alias("part"), "*")
                  .unionByName(dens.select(F.lit("density").alias("part"), "*"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from yardline.operators.beta_binomial import fit_beta_binomial
 from yardline.plans.seasons import FIRST_WEEK, LAST_WEEK, SKILL_POSITIONS
-from yardline.session import ensure_checkpoint_dir
+from yardline.session import pin
 from yardline.sources.tables import read_table
 
 # readable metric name, stat-line column
@@ -216,10 +216,9 @@ def build_weekly_rates_study(offense: DataFrame, player: DataFrame, game: DataFr
     computed once and stored in the checkpoint folder; histogram, priors and
     pooled rates all read it.
     """
-    ensure_checkpoint_dir(offense.sparkSession)
     coverage = build_panel_coverage(build_weekly_panel(offense, player, game)).unpivot(
         ["seas"], ["panel_rows", "filled_weeks"], "metric", "count")
-    wide = build_season_wide(offense, player, game).checkpoint(eager=True)
+    wide = pin(build_season_wide(offense, player, game))
     hist = build_histogram_faceted(wide).select(
         "pos1", "metric", "bin", F.col("center").alias("value"), "count")
     rates = build_season_smoothed_rates(wide).join(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "yardline", master: str | None = None,
@@ -61,6 +61,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark))
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    For tables read several times by one job (a cohort feeding posteriors
+    and checks, a design table feeding the passes of an iterative fit): the
+    reliable checkpoint keeps the scans and joins behind it from being
+    repeated and cuts the lineage, so a lost executor re-reads the stored
+    table instead of recomputing it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared work folder."""
     return f"{checkpoint_root(spark)}/yardline/{name}-{uuid.uuid4().hex}"
