@@ -49,3 +49,19 @@ def test_repartitioning_changes_nothing(spark, small):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_salted_join_matches_plain_join(spark):
+    from yardline.operators.skew import hot_keys, salted_join
+    # made-up facts: one id carries half of all rows and is not in the keyed table
+    facts = spark.createDataFrame([("HOT", i) for i in range(500)]
+                                  + [(f"P-{i % 200}", i) for i in range(480)]
+                                  + [(None, 1)] * 20, "player string, v int")
+    keyed = spark.createDataFrame([(f"P-{i}", i) for i in range(30)] + [("HOT2", 0)],
+                                  "player string, w int")
+    hot = hot_keys(facts, "player")
+    assert hot == ["HOT"]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        want = facts.join(keyed, "player", how)
+        got = salted_join(facts, keyed, "player", how, hot + ["P-3"])
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, how

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.operators.beta_binomial import fit_beta_binomial
+from yardline.operators.skew import hot_keys, salted_join
 from yardline.plans.seasons import FIRST_WEEK, LAST_WEEK, SKILL_POSITIONS
 from yardline.session import pin
 from yardline.sources.tables import read_table
@@ -49,10 +50,12 @@ def build_weekly_panel(offense: DataFrame, player: DataFrame, game: DataFrame) -
     """Weeks 1-17 of every skill-position player-season that has a line.
 
     A week with several lines gives several rows; a week without one gives a
-    row of NULL statistics.  ``games`` is 1 where targets are recorded.
+    row of NULL statistics.  ``games`` is 1 where targets are recorded.  Lines
+    of ids that carry a large share of all lines (the team placeholder) are
+    salted, so they are matched against the player table in many tasks.
     """
-    lines = dated_lines(offense, game).join(
-        skill_players(player).select("player"), "player", "left_semi")
+    lines = salted_join(dated_lines(offense, game), skill_players(player).select("player"),
+                        "player", "left_semi", hot_keys(offense, "player"))
     spine = (lines.select("player", "seas").distinct()
                   .withColumn("wk", F.explode(F.sequence(F.lit(FIRST_WEEK), F.lit(LAST_WEEK)))))
     weeks = lines.where(F.col("wk").between(FIRST_WEEK, LAST_WEEK))
