@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("player", "game", "offense", "play", "sack", "injury", "projection",
@@ -33,6 +34,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits)
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x, digits) for x in v.tolist())
     if isinstance(v, pd.Timestamp):
         return v.date() if v == v.normalize() else v.to_pydatetime()
     if hasattr(v, "item"):

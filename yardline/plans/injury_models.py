@@ -265,3 +265,16 @@ def injury_regression_study(spark: SparkSession, folder: str,
                             season: int = DEFAULT_SEASON) -> DataFrame:
     """Whole regression job: cohort without K, LS and orphans, fit, coefficient densities."""
     return build_injury_regression_study(cohorts.injury_cohort_full(spark, folder, season))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# the model matrix: dummies of the non-baseline levels in code-point order, height, weight
+DESIGN_MATRIX_SQL = f"""WITH {cohorts._cohort_cte_sql()},
+kept AS (SELECT * FROM cohort WHERE pos IS NOT NULL AND pos NOT IN ('K', 'LS')
+         AND height IS NOT NULL AND weight IS NOT NULL AND injured IS NOT NULL),
+levels AS (SELECT list(pos ORDER BY pos COLLATE "C") AS lv FROM (SELECT DISTINCT pos FROM kept))
+SELECT k.player, CAST(k.injured AS INTEGER) AS y,
+  list_transform(l.lv[2:], lambda lev: CASE WHEN k.pos = lev THEN 1.0 ELSE 0.0 END)::DOUBLE[]
+    || [CAST(k.height AS DOUBLE), CAST(k.weight AS DOUBLE)] AS x
+FROM kept k, levels l"""
