@@ -82,3 +82,4 @@ def test_draft_board_is_ordered_by_value(spark, small):
     values = [r["points_vor"] for r in board if r["points_vor"] is not None]
     assert values == sorted(values, reverse=True)
     assert len({r["player"] for r in board}) == len(board)
+    assert [r["board_rank"] for r in board] == list(range(1, len(board) + 1))

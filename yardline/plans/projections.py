@@ -257,9 +257,13 @@ def build_draft_board(projection, scoring_rule, expert_rank, draft_market, playe
                          "player", "left")
                    .join(build_player_info(lines, player, season)
                          .select("player", "pname", "age"), "player", "left"))
-    return board.select("player", "pname", "pos", "age", "points", "points_vor", "sd_pts",
-                        "floor", "ceiling", "providers", "ecr", "sd_ecr", "risk", "adp",
-                        "aav").orderBy(F.col("points_vor").desc_nulls_last(), "player")
+    # board_rank: 1 for the highest value over replacement, ties by player id; the
+    # ordered index range-partitions instead of numbering all rows in one task
+    ranked = ordered_index(board, [], [F.col("points_vor").desc_nulls_last(),
+                                       F.col("player").asc()], name="board_rank")
+    return ranked.select(F.col("board_rank").cast("int"), "player", "pname", "pos", "age",
+                         "points", "points_vor", "sd_pts", "floor", "ceiling", "providers",
+                         "ecr", "sd_ecr", "risk", "adp", "aav").orderBy("board_rank")
 
 
 # ---------------------------------------------------------------- analyses on a table folder
