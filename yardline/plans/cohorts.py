@@ -210,7 +210,7 @@ def injury_cohort_by_season(spark: SparkSession, folder: str) -> DataFrame:
                                     for n in ("game", "offense", "injury", "player")])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results as SQL statements
 
 def _cohort_cte_sql(season: int = DEFAULT_SEASON) -> str:
     return f"""

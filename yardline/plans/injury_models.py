@@ -267,7 +267,7 @@ def injury_regression_study(spark: SparkSession, folder: str,
     return build_injury_regression_study(cohorts.injury_cohort_full(spark, folder, season))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results as SQL statements
 
 # the model matrix: dummies of the non-baseline levels in code-point order, height, weight
 DESIGN_MATRIX_SQL = f"""WITH {cohorts._cohort_cte_sql()},

@@ -295,7 +295,7 @@ def weekly_rates_study(spark: SparkSession, folder: str) -> DataFrame:
                                     read_table(spark, folder, "game"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results as SQL statements
 
 _LINES_CTE_SQL = f"""
 skill AS (SELECT player, trim(pos1) AS pos1 FROM player

@@ -333,7 +333,7 @@ def draft_board(spark: SparkSession, folder: str) -> DataFrame:
         "projection", "scoring_rule", "expert_rank", "draft_market", "player")])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results as SQL statements
 
 # projected statistic columns of the projection table
 PROJECTED_STATS = (

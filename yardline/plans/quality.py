@@ -64,7 +64,7 @@ def offense_quality_audit(spark: SparkSession, folder: str, out_path: str | None
     return write_typed(audit, out_path or fresh_path(spark, "offense_quality_audit"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results as SQL statements
 
 PLAYER_BIO_SQL = """SELECT player, pname, nullif(trim(pos1), '') AS pos1, height, weight,
   CASE WHEN regexp_matches(trim(dob), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')

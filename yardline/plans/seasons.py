@@ -211,7 +211,7 @@ def qb_anypa(spark: SparkSession, folder: str) -> DataFrame:
                             for n in ("offense", "player", "game", "sack", "play")])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results as SQL statements
 # Plain SQL statements of the same results, run by the tests in DuckDB over
 # views named after the tables.
 
