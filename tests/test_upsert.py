@@ -65,3 +65,23 @@ def test_stream_resumes_without_doubling(spark, tmp_path):
     frame(spark, [("S", "P-1", 2018, 0, T[1], 2.0)]).write.mode("append").parquet(landing)
     out = maintain_latest_projections(spark, landing, table, ckpt)
     assert rows_of(out) == [("P-1", T[1], 2.0)]
+
+
+def test_partitioned_upserts_rewrite_only_touched_partitions(spark, tmp_path):
+    table = str(tmp_path / "parts")
+    parts = ("season", "week")
+    upsert_newest(spark, table, frame(spark, [("S", "P-1", 2018, 0, T[0], 1.0),
+                                              ("S", "P-1", 2018, 1, T[0], 5.0)]),
+                  KEYS, "scraped_at", batch="0", partition_cols=parts)
+    after = upsert_newest(spark, table, frame(spark, [("S", "P-1", 2018, 0, T[1], 2.0),
+                                                      ("S", "P-2", 2017, 3, T[0], 7.0)]),
+                          KEYS, "scraped_at", batch="1", partition_cols=parts)
+    got = sorted((r["player"], r["season"], r["week"], r["pass_yds"]) for r in after.collect())
+    assert got == [("P-1", 2018, 0, 2.0), ("P-1", 2018, 1, 5.0), ("P-2", 2017, 3, 7.0)]
+    assert dict(after.dtypes)["season"] == "int" and dict(after.dtypes)["scraped_at"] == "timestamp"
+    # week 1 was not touched by the second batch: its rows stay in the first version folder
+    folders = sorted(p.name for p in (tmp_path / "parts").iterdir() if p.name.startswith("v"))
+    assert not (tmp_path / "parts" / folders[1] / "season=2018" / "week=1").exists()
+    replay = upsert_newest(spark, table, frame(spark, [("S", "P-9", 2018, 0, T[2], 9.0)]),
+                           KEYS, "scraped_at", batch="1", partition_cols=parts)
+    assert sorted(tuple(r) for r in replay.collect()) == sorted(tuple(r) for r in after.collect())

@@ -1,25 +1,37 @@
 """A table kept current by upserts: the newest row per key wins.
 
-Each upsert merges the incoming rows with the current version, keeps per
-key the rows with the greatest ordering value (exact repeats once, distinct
-rows tied on that value all kept), and writes the result as a new version
-folder.  The version becomes current only when a one-row commit record is
+Each upsert merges the incoming rows with the current rows, keeps per key
+the rows with the greatest ordering value (exact repeats once, distinct
+rows tied on that value all kept), and writes the result to a new version
+folder.  A version becomes current only when a one-row commit record is
 written after the data; a stopped job leaves an uncommitted folder that
 readers ignore.  Commit records carry an optional batch id so a replayed
 batch (after a restart) is recognised and skipped.  The merge is
 idempotent, so reruns leave the same table.
+
+With ``partition_cols`` (a subset of the keys, such as season and week) a
+version folder holds only the partitions its batch touched: the merge reads
+and rewrites those partitions and leaves the others where they are, so the
+cost of an upsert follows the batch, not the whole table.  The commit
+record lists the partitions it wrote; each partition is read from the
+newest commit that wrote it.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LOG_DIR = "_log"
+LOG_SCHEMA = "version long, data_dir string, batch string, parts string, schema string"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def keep_newest(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -30,38 +42,93 @@ def keep_newest(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFra
 
 
 def commit_log(spark: SparkSession, table_path: str) -> list:
-    """Committed versions, oldest first: rows of (version, data_dir, batch)."""
+    """Committed versions, oldest first (one small record per upsert)."""
     try:
-        log = spark.read.schema("version long, data_dir string, batch string").json(
-            f"{table_path}/{LOG_DIR}/*")
+        log = spark.read.schema(LOG_SCHEMA).json(f"{table_path}/{LOG_DIR}/*")
         return sorted(log.collect(), key=lambda r: r["version"])
     except AnalysisException:
         return []
 
 
+def _owners(log: list) -> dict:
+    """Partition values -> folder of the newest commit that wrote them."""
+    owner = {}
+    for record in log:
+        for values in json.loads(record["parts"]):
+            owner[tuple(values)] = record["data_dir"]
+    return owner
+
+
+def _read_partitions(spark: SparkSession, table_path: str, owner: dict,
+                     partition_cols: Sequence[str], schema: StructType) -> DataFrame:
+    """Union of the given partitions, each read from its own version folder."""
+    data_schema = StructType([f for f in schema.fields if f.name not in partition_cols])
+    frames = []
+    for values, data_dir in sorted(owner.items(), key=lambda kv: json.dumps(kv[0])):
+        sub = "/".join(f"{c}={NULL_PARTITION if v is None else v}"
+                       for c, v in zip(partition_cols, values))
+        part = spark.read.schema(data_schema).parquet(f"{table_path}/{data_dir}/{sub}")
+        fixed = dict(zip(partition_cols, values))
+        frames.append(part.select(*[
+            F.lit(fixed[f.name]).cast(f.dataType).alias(f.name) if f.name in fixed
+            else F.col(f.name) for f in schema.fields]))
+    if not frames:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, frames)
+
+
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The current version of the table, or None before the first commit."""
+    """The current table, or None before the first commit."""
     log = commit_log(spark, table_path)
     if not log:
         return None
-    return spark.read.parquet(f"{table_path}/{log[-1]['data_dir']}")
+    last = log[-1]
+    if last["parts"] is None:
+        return spark.read.parquet(f"{table_path}/{last['data_dir']}")
+    layout = json.loads(last["schema"])
+    return _read_partitions(spark, table_path, _owners(log), layout["partition_cols"],
+                            StructType.fromJson(layout))
+
+
+def _commit(spark: SparkSession, table_path: str, version: int, data_dir: str,
+            batch: str | None, parts: list | None, schema: str | None) -> None:
+    record = spark.createDataFrame([(version, data_dir, batch, parts, schema)], LOG_SCHEMA)
+    # fails if another writer committed this version first
+    record.coalesce(1).write.json(f"{table_path}/{LOG_DIR}/{version:012d}")
 
 
 def upsert_newest(spark: SparkSession, table_path: str, incoming: DataFrame,
-                  keys: Sequence[str], order_col: str, batch: str | None = None) -> DataFrame:
+                  keys: Sequence[str], order_col: str, batch: str | None = None,
+                  partition_cols: Sequence[str] | None = None) -> DataFrame:
     """Merge ``incoming`` into the table at ``table_path``; return the current table."""
     log = commit_log(spark, table_path)
     if batch is not None and any(r["batch"] == batch for r in log):
         return read_current(spark, table_path)
     version = (log[-1]["version"] + 1) if log else 1
-    merged = incoming
-    if log:
-        current = spark.read.parquet(f"{table_path}/{log[-1]['data_dir']}")
-        merged = current.unionByName(incoming.select(*current.columns))
     data_dir = f"v{version:012d}-{uuid.uuid4().hex}"
-    keep_newest(merged, keys, order_col).write.parquet(f"{table_path}/{data_dir}")
-    record = spark.createDataFrame([(version, data_dir, batch)],
-                                   "version long, data_dir string, batch string")
-    # fails if another writer committed this version first
-    record.coalesce(1).write.json(f"{table_path}/{LOG_DIR}/{version:012d}")
-    return spark.read.parquet(f"{table_path}/{data_dir}")
+    if partition_cols is None:
+        merged = incoming
+        if log:
+            current = spark.read.parquet(f"{table_path}/{log[-1]['data_dir']}")
+            merged = current.unionByName(incoming.select(*current.columns))
+        keep_newest(merged, keys, order_col).write.parquet(f"{table_path}/{data_dir}")
+        _commit(spark, table_path, version, data_dir, batch, None, None)
+        return spark.read.parquet(f"{table_path}/{data_dir}")
+
+    partition_cols = list(partition_cols)
+    schema = incoming.schema
+    # the partitions this batch touches: bounded by the partition count
+    touched = [tuple(r) for r in incoming.select(*partition_cols).distinct().collect()]
+    owner = _owners(log)
+    existing = {v: d for v, d in owner.items() if v in set(touched)}
+    merged = incoming
+    if existing:
+        merged = merged.unionByName(
+            _read_partitions(spark, table_path, existing, partition_cols, schema))
+    (keep_newest(merged, keys, order_col).write.partitionBy(*partition_cols)
+        .parquet(f"{table_path}/{data_dir}"))
+    layout = json.loads(schema.json())
+    layout["partition_cols"] = partition_cols
+    _commit(spark, table_path, version, data_dir, batch,
+            json.dumps([list(v) for v in touched], default=str), json.dumps(layout))
+    return read_current(spark, table_path)

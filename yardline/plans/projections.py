@@ -20,6 +20,7 @@ from yardline.session import fresh_path
 from yardline.sources.tables import read_table
 
 PROJECTION_KEYS = ("data_src", "player", "season", "week")
+PROJECTION_PARTITIONS = ("season", "week")   # an upsert rewrites only these partitions
 DEFAULT_POSITIONS = ("QB", "RB", "WR", "TE", "DST")
 DEFAULT_SEASON, DEFAULT_WEEK = 2018, 0
 SEASON_GAMES = 16
@@ -480,7 +481,8 @@ def projection_ingest(spark: SparkSession, folder: str, table_path: str | None =
     lines = select_lines(read_table(spark, folder, "projection"), providers=providers,
                          positions=positions, season=season, week=week)
     path = table_path or fresh_path(spark, "projection_current")
-    return upsert_newest(spark, path, lines, PROJECTION_KEYS, "scraped_at")
+    return upsert_newest(spark, path, lines, PROJECTION_KEYS, "scraped_at",
+                         partition_cols=PROJECTION_PARTITIONS)
 
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yardline.operators.upsert import read_current, upsert_newest
-from yardline.plans.projections import PROJECTION_KEYS
+from yardline.plans.projections import PROJECTION_KEYS, PROJECTION_PARTITIONS
 
 ORDER_COLUMN = "scraped_at"
 
@@ -28,7 +28,7 @@ def start_projection_stream(spark: SparkSession, source: str, table_path: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_newest(batch.sparkSession, table_path, batch, PROJECTION_KEYS, ORDER_COLUMN,
-                      batch=str(batch_id))
+                      batch=str(batch_id), partition_cols=PROJECTION_PARTITIONS)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
