@@ -140,6 +140,16 @@ def build_design_matrix(cohort_full: DataFrame, levels: list[str] | None = None)
                                          x.alias("x"))
 
 
+def build_table_shape(design: DataFrame) -> DataFrame:
+    """Model sizes of a design matrix: ``n`` rows and ``k`` covariates (no intercept).
+
+    One aggregation; ``k`` is the largest covariate array length (every row
+    of a design matrix has the same length).
+    """
+    return design.agg(F.count(F.lit(1)).alias("n"),
+                      F.coalesce(F.max(F.size("x")), F.lit(0)).cast("int").alias("k"))
+
+
 def build_logit_regression(cohort_full: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
     """Posterior mode and Laplace sd per term of the injury logistic regression."""
     spark = cohort_full.sparkSession
@@ -250,6 +260,11 @@ def design_matrix(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON
     return build_design_matrix(cohorts.injury_cohort_full(spark, folder, season))
 
 
+def table_shape(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    """Rows and covariates of the injury regression's design matrix."""
+    return build_table_shape(design_matrix(spark, folder, season))
+
+
 def logit_regression(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """Logistic regression of injury on position, height and weight."""
     return build_logit_regression(cohorts.injury_cohort_full(spark, folder, season))
@@ -278,3 +293,11 @@ SELECT k.player, CAST(k.injured AS INTEGER) AS y,
   list_transform(l.lv[2:], lambda lev: CASE WHEN k.pos = lev THEN 1.0 ELSE 0.0 END)::DOUBLE[]
     || [CAST(k.height AS DOUBLE), CAST(k.weight AS DOUBLE)] AS x
 FROM kept k, levels l"""
+
+# rows and covariates of the model matrix
+TABLE_SHAPE_SQL = f"""WITH {cohorts._cohort_cte_sql()},
+kept AS (SELECT * FROM cohort WHERE pos IS NOT NULL AND pos NOT IN ('K', 'LS')
+         AND height IS NOT NULL AND weight IS NOT NULL AND injured IS NOT NULL)
+SELECT count(*) AS n,
+  CAST(CASE WHEN count(*) = 0 THEN 0 ELSE count(DISTINCT pos) - 1 + 2 END AS INTEGER) AS k
+FROM kept"""
