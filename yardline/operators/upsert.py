@@ -20,6 +20,7 @@ newest commit that wrote it.
 from __future__ import annotations
 
 import json
+import operator
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -31,7 +32,6 @@ from pyspark.sql.types import StructType
 
 LOG_DIR = "_log"
 LOG_SCHEMA = "version long, data_dir string, batch string, parts string, schema string"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def keep_newest(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -61,17 +61,19 @@ def _owners(log: list) -> dict:
 
 def _read_partitions(spark: SparkSession, table_path: str, owner: dict,
                      partition_cols: Sequence[str], schema: StructType) -> DataFrame:
-    """Union of the given partitions, each read from its own version folder."""
-    data_schema = StructType([f for f in schema.fields if f.name not in partition_cols])
+    """Union of the given partitions: one scan per version folder, pruned to the
+    partitions that folder still holds for the current table."""
+    by_folder = {}
+    for values, data_dir in owner.items():
+        by_folder.setdefault(data_dir, []).append(values)
     frames = []
-    for values, data_dir in sorted(owner.items(), key=lambda kv: json.dumps(kv[0])):
-        sub = "/".join(f"{c}={NULL_PARTITION if v is None else v}"
-                       for c, v in zip(partition_cols, values))
-        part = spark.read.schema(data_schema).parquet(f"{table_path}/{data_dir}/{sub}")
-        fixed = dict(zip(partition_cols, values))
-        frames.append(part.select(*[
-            F.lit(fixed[f.name]).cast(f.dataType).alias(f.name) if f.name in fixed
-            else F.col(f.name) for f in schema.fields]))
+    for data_dir, owned in sorted(by_folder.items()):
+        def same(values):
+            return reduce(operator.and_, [F.col(c).isNull() if v is None else F.col(c) == F.lit(v)
+                                          for c, v in zip(partition_cols, values)])
+        keep = reduce(operator.or_, [same(v) for v in owned])
+        part = spark.read.schema(schema).parquet(f"{table_path}/{data_dir}")
+        frames.append(part.where(keep).select(*schema.names))
     if not frames:
         return spark.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, frames)
