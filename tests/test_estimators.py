@@ -271,3 +271,13 @@ def test_mixed_model_matches_dense_gls_at_fitted_variances(spark):
     want = np.linalg.solve(A, X.T @ Vi @ np.array(ys))
     np.testing.assert_allclose(fit.beta, want, rtol=1e-6, atol=1e-8)
     np.testing.assert_allclose(fit.beta_cov, np.linalg.inv(A), rtol=1e-6, atol=1e-10)
+
+
+def test_predictive_check_with_per_group_sizes(spark):
+    skill = skill_rows(spark, {"QB": (40, 12), "RB": (60, 18)})
+    rows = {r["pos"]: r for r in
+            injury_models.build_predictive_check_pooled(skill, per_group_size=True).collect()}
+    post = grid_posterior(30, 100)
+    for pos, size in (("QB", 40), ("RB", 60), (None, 100)):
+        assert rows[pos]["rep_sd"] == pytest.approx(
+            math.sqrt(post["p_pq"] / size + post["p_var"]), abs=1e-6)

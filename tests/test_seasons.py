@@ -128,3 +128,22 @@ def test_sacks_filler_games_and_shared_sacks(spark):
     # a shared sack's two rows count twice; game 2 had no sack and is one filler row;
     # the playoff sack and the sack of an unknown play drop out
     assert got == {(2017, "Q-1"): (-13, 3), (2017, None): (None, 1)}
+
+
+def test_anypa_options(spark):
+    game = spark.createDataFrame([(1, 2017, 1, "A", "B"), (2, 2017, 2, "A", "B")], GAME)
+    player = spark.createDataFrame([("Q-1", "One", "QB", 75, 220, "1/1/1990"),
+                                    ("Q-2", "Two", "QB", 75, 220, "1/1/1991")], PLAYER)
+    offense = spark.createDataFrame([line(1, "Q-1", 2017, pa=30, py=300, tdp=2, ints=1),
+                                     line(2, "Q-2", 2017, pa=20, py=100)], OFFENSE)
+    play = spark.createDataFrame([(10, 1)], "pid bigint, gid bigint")
+    sack = spark.createDataFrame([(10, "Q-1", -10)], "pid bigint, qb string, ydsl int")
+
+    def anypa(**options):
+        rows = seasons.build_qb_anypa(offense, player, game, sack, play, **options).collect()
+        return {r["player"]: r["anypa"] for r in rows}
+    # (300 + 40 - 45 - 10) / (30 + 1)
+    assert anypa() == {"Q-1": pytest.approx(285 / 31)}
+    assert anypa(sack_yards_positive=True) == {"Q-1": pytest.approx(305 / 31)}
+    kept = anypa(keep_unsacked=True)
+    assert kept["Q-1"] == pytest.approx(285 / 31) and kept["Q-2"] == pytest.approx(5.0)

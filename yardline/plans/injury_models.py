@@ -48,14 +48,21 @@ def build_logit_by_group(skill: DataFrame, prior_sd: float = PRIOR_SD) -> DataFr
     return summarize_posterior(counts_by_position(skill), ["pos"], prior_sd)
 
 
-def build_predictive_check_pooled(skill: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
-    """Each observed rate against the replicate rate of an N-row cohort under the pooled posterior."""
+def build_predictive_check_pooled(skill: DataFrame, prior_sd: float = PRIOR_SD,
+                                  per_group_size: bool = False) -> DataFrame:
+    """Each observed rate against the replicate rate under the pooled posterior.
+
+    By default every replicate has the whole cohort's size N; with
+    ``per_group_size`` a position's replicate has that position's size.
+    """
     post = build_logit_pooled(skill, prior_sd).select(
-        F.lit(1).alias("_one"), F.col("p_mean").alias("rep_mean"),
-        F.sqrt(F.col("p_pq") / F.col("n") + F.col("p_var")).alias("rep_sd"))
+        F.lit(1).alias("_one"), F.col("p_mean").alias("rep_mean"), "p_pq", "p_var",
+        F.col("n").alias("_n"))
     rates = cohorts.build_rate_by_position(skill).withColumn("_one", F.lit(1))
     # the posterior is a single aggregated row
     out = rates.join(F.broadcast(post), "_one")
+    size = F.col("players") if per_group_size else F.col("_n")
+    out = out.withColumn("rep_sd", F.sqrt(F.col("p_pq") / size + F.col("p_var")))
     return out.select("pos", F.col("rate").alias("observed"), "rep_mean", "rep_sd",
                       ((F.col("rate") - F.col("rep_mean")) / F.col("rep_sd")).alias("z"))
 

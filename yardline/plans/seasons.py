@@ -139,21 +139,33 @@ def build_lag_as_written(points: DataFrame) -> DataFrame:
 
 
 def build_qb_anypa(offense: DataFrame, player: DataFrame, game: DataFrame,
-                   sack: DataFrame, play: DataFrame) -> DataFrame:
+                   sack: DataFrame, play: DataFrame, sack_yards_positive: bool = False,
+                   keep_unsacked: bool = False) -> DataFrame:
     """Quarterback season passing totals with adjusted net yards per attempt.
 
     anypa = (yards + 20 * touchdowns - 45 * interceptions + sack yards)
             / (attempts + sacks); sack yards are stored as negative numbers.
     Seasons without a sack (or with a missing total) have no ANY/A and drop.
+
+    ``sack_yards_positive`` subtracts sack yards for data that stores them as
+    positive numbers; ``keep_unsacked`` keeps seasons without a sack, with no
+    sacks and no sack yards, instead of dropping them.
     """
     totals = strict_season_sums(regular_season_lines(offense, game), stats=PASSING_STATS)
     qbs = player.where(F.col("pos1") == "QB").select("player", "pname", "height",
                                                      "weight", "dob")
     sacks = build_sacks_by_season(sack, play, game).where(F.col("qb").isNotNull())
     joined = (totals.join(qbs, "player")
-                    .join(sacks, (F.col("year") == F.col("seas")) & (F.col("player") == F.col("qb"))))
+                    .join(sacks, (F.col("year") == F.col("seas")) & (F.col("player") == F.col("qb")),
+                          "left" if keep_unsacked else "inner"))
+    if keep_unsacked:
+        unsacked = F.col("qb").isNull()
+        joined = joined.withColumns({
+            "total_ydsl": F.when(unsacked, F.lit(0).cast("long")).otherwise(F.col("total_ydsl")),
+            "total_sacks": F.when(unsacked, F.lit(0).cast("long")).otherwise(F.col("total_sacks"))})
+    sack_yards = -F.col("total_ydsl") if sack_yards_positive else F.col("total_ydsl")
     numer = (F.col("total_py") + 20 * F.col("total_tdp") - 45 * F.col("total_ints")
-             + F.col("total_ydsl"))
+             + sack_yards)
     denom = F.col("total_pa") + F.col("total_sacks")
     out = with_age(joined.withColumn("anypa", F.try_divide(numer.cast("double"),
                                                            denom.cast("double"))))
