@@ -281,3 +281,23 @@ def test_predictive_check_with_per_group_sizes(spark):
     for pos, size in (("QB", 40), ("RB", 60), (None, 100)):
         assert rows[pos]["rep_sd"] == pytest.approx(
             math.sqrt(post["p_pq"] / size + post["p_var"]), abs=1e-6)
+
+
+def test_marginal_effects_along_age(spark):
+    from types import SimpleNamespace
+
+    from yardline.plans import models
+    rows = [(f"Q-{i}", 2010 + i % 5, 20.0 + i % 15, float((20 + i % 15) ** 2), 5.0 + 0.1 * i)
+            for i in range(60)]
+    anypa = spark.createDataFrame(rows, "player string, year int, age double, age2 double, anypa double")
+    fit = SimpleNamespace(beta=np.array([1.0, 0.5, -0.01]), beta_cov=np.eye(3) * 1e-4)
+    held = {(r["effect"], r["point"]): r for r in models.build_marginal_effects(anypa, fit, 5).collect()}
+    tied = {(r["effect"], r["point"]): r for r in
+            models.build_marginal_effects(anypa, fit, 5, tied_square=True).collect()}
+    mean_age2 = float(np.mean([r[3] for r in rows]))
+    for k in range(5):
+        v = held[("age", k)]["value"]
+        assert held[("age", k)]["estimate"] == pytest.approx(1 + 0.5 * v - 0.01 * mean_age2)
+        assert tied[("age", k)]["estimate"] == pytest.approx(1 + 0.5 * v - 0.01 * v * v)
+        assert held[("age", k)]["lower"] < held[("age", k)]["estimate"] < held[("age", k)]["upper"]
+    assert held[("age", 0)]["value"] == 20.0 and held[("age", 4)]["value"] == 34.0
