@@ -36,3 +36,27 @@ def test_weekly_rates_study_has_every_part(spark, small):
     seasons = panel.pivot_metrics(spark, small).count()
     # thirteen totals and nine rates per player-season
     assert counts["rate"] == 22 * seasons
+
+
+def test_smoothed_rates_agree_with_their_parts(spark, small):
+    wide = panel.pivot_metrics(spark, small)
+    rates = panel.season_smoothed_rates(spark, small)
+    got = {(r["player"], r["seas"], r["metric"]): r["value"] for r in rates.collect()}
+    positions = {(r["player"], r["seas"]): r["pos1"] for r in wide.collect()}
+    assert len(got) == 22 * len(positions)
+    catch = {(r["player"], r["seas"]): r["rec_trg"]
+             for r in panel.empirical_bayes_rate(spark, small).collect()}
+    pseudo = {(r["player"], r["seas"]): r for r in panel.pseudo_count_rate(spark, small).collect()}
+    for key, pos in positions.items():
+        if pos == "QB":
+            assert got[key + ("rec_trg",)] == 0.0 and got[key + ("tdrec_trg",)] == 0.0
+        else:
+            assert got[key + ("ints_pa",)] == 0.0 and got[key + ("tdp_pa",)] == 0.0
+            assert got[key + ("rec_trg",)] == pytest.approx(catch[key], abs=1e-12)
+        if pos in ("TE", "WR"):
+            assert got[key + ("tdr_ra",)] == 0.0
+        for metric in ("ry_ra", "recy_trg", "py_pa"):
+            want = pseudo[key][metric]
+            assert (got[key + (metric,)] is None) == (want is None)
+            if want is not None:
+                assert got[key + (metric,)] == pytest.approx(want, abs=1e-12)
