@@ -65,3 +65,26 @@ def test_salted_join_matches_plain_join(spark):
         want = facts.join(keyed, "player", how)
         got = salted_join(facts, keyed, "player", how, hot + ["P-3"])
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, how
+
+
+def test_playoff_only_season_is_empty_in_the_panel_and_absent_from_totals(spark):
+    stats = ", ".join(f"{c} int" for c in ("pa", "pc", "py", "ints", "tdp", "ra", "ry", "tdr",
+                                             "trg", "rec", "recy", "tdrec", "fuml", "conv",
+                                             "tdret", "dcp", "year", "seas"))
+    # made-up lines: a playoff-only season and one regular week with two lines
+    offense = spark.createDataFrame(
+        [(9, "W-1", *([1] * 15), 0, 2016, 0), (1, "W-1", *([2] * 15), 0, 2017, 0),
+         (1, "W-1", *([3] * 15), 0, 2017, 0)], f"gid bigint, player string, {stats}")
+    game = spark.createDataFrame([(9, 2016, 19, "A", "B"), (1, 2017, 4, "A", "B")],
+                                 "gid bigint, seas int, wk int, v string, h string")
+    player = spark.createDataFrame([("W-1", "w", "WR", 72, 190, None)],
+                                   "player string, pname string, pos1 string, height int, "
+                                   "weight int, dob string")
+    rows = panel.build_weekly_panel(offense, player, game).collect()
+    by_season = {}
+    for r in rows:
+        by_season.setdefault(r["seas"], []).append(r)
+    assert len(by_season[2016]) == 17 and all(r["targets"] is None for r in by_season[2016])
+    assert len(by_season[2017]) == 18          # week 4 has two lines
+    wide = panel.build_season_wide(offense, player, game).collect()
+    assert [(r["seas"], r["games"], r["receptions"]) for r in wide] == [(2017, 2, 5)]
