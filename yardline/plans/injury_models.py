@@ -55,16 +55,18 @@ def build_predictive_check_pooled(skill: DataFrame, prior_sd: float = PRIOR_SD,
     By default every replicate has the whole cohort's size N; with
     ``per_group_size`` a position's replicate has that position's size.
     """
-    post = build_logit_pooled(skill, prior_sd).select(
-        F.lit(1).alias("_one"), F.col("p_mean").alias("rep_mean"), "p_pq", "p_var",
-        F.col("n").alias("_n"))
-    rates = cohorts.build_rate_by_position(skill).withColumn("_one", F.lit(1))
-    # the posterior is a single aggregated row
-    out = rates.join(F.broadcast(post), "_one")
-    size = F.col("players") if per_group_size else F.col("_n")
-    out = out.withColumn("rep_sd", F.sqrt(F.col("p_pq") / size + F.col("p_var")))
-    return out.select("pos", F.col("rate").alias("observed"), "rep_mean", "rep_sd",
-                      ((F.col("rate") - F.col("rep_mean")) / F.col("rep_sd")).alias("z"))
+    rates = cohorts.build_rate_by_position(skill)
+    # the pooled posterior is one aggregated row: its moments enter as constants
+    post = build_logit_pooled(skill, prior_sd).select("n", "p_mean", "p_pq", "p_var").first()
+    if post is None or not post["n"]:
+        return rates.select("pos", F.col("rate").alias("observed")).withColumns(
+            {c: F.lit(None).cast("double") for c in ("rep_mean", "rep_sd", "z")}).limit(0)
+    size = F.col("players") if per_group_size else F.lit(float(post["n"]))
+    rep_mean = F.lit(float(post["p_mean"]))
+    rep_sd = F.sqrt(F.lit(float(post["p_pq"])) / size + F.lit(float(post["p_var"])))
+    out = rates.select("pos", F.col("rate").alias("observed"), rep_mean.alias("rep_mean"),
+                       rep_sd.alias("rep_sd"))
+    return out.withColumn("z", (F.col("observed") - F.col("rep_mean")) / F.col("rep_sd"))
 
 
 def build_predictive_check_by_group(skill: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
