@@ -101,8 +101,10 @@ def _commit(spark: SparkSession, table_path: str, version: int, data_dir: str,
 
 def upsert_newest(spark: SparkSession, table_path: str, incoming: DataFrame,
                   keys: Sequence[str], order_col: str, batch: str | None = None,
-                  partition_cols: Sequence[str] | None = None) -> DataFrame:
-    """Merge ``incoming`` into the table at ``table_path``; return the current table."""
+                  partition_cols: Sequence[str] | None = None,
+                  return_table: bool = True) -> DataFrame | None:
+    """Merge ``incoming`` into the table at ``table_path``; return the current table
+    (or None with ``return_table=False``, which saves re-reading the commit log)."""
     log = commit_log(spark, table_path)
     if batch is not None and any(r["batch"] == batch for r in log):
         return read_current(spark, table_path)
@@ -133,4 +135,4 @@ def upsert_newest(spark: SparkSession, table_path: str, incoming: DataFrame,
     layout["partition_cols"] = partition_cols
     _commit(spark, table_path, version, data_dir, batch,
             json.dumps([list(v) for v in touched], default=str), json.dumps(layout))
-    return read_current(spark, table_path)
+    return read_current(spark, table_path) if return_table else None

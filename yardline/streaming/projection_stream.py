@@ -28,7 +28,8 @@ def start_projection_stream(spark: SparkSession, source: str, table_path: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_newest(batch.sparkSession, table_path, batch, PROJECTION_KEYS, ORDER_COLUMN,
-                      batch=str(batch_id), partition_cols=PROJECTION_PARTITIONS)
+                      batch=str(batch_id), partition_cols=PROJECTION_PARTITIONS,
+                      return_table=False)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
