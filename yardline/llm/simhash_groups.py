@@ -13,9 +13,10 @@ segments so that either
 
 * one segment is equal and another differs in two bits at most: the equal bits
   and a shared codeword make a key, or
-* two segments differ in exactly one bit: the nearest codewords of one
-  fingerprint are among the near codewords of the other, and the parity of both
-  segments is flipped.
+* two segments differ in exactly one bit: one fingerprint lists the first segment
+  with each bit flipped, together with the nearest codeword and the parity of the
+  second; the other has the bits as they are, that codeword among its near ones,
+  and the other parity.
 
 Equal keys bring candidates together and their bits are then compared, so the
 result is exact.  Groups of thousands of near copies do not make all pairs: the
@@ -110,10 +111,10 @@ def link_keys(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys.append(kind << 40 | (parts[i] << 12)[:, None] | near[j])
         sides += [ALIKE] * 6
     for kind, (i, j) in enumerate(combinations(range(3), 2), 6):
-        both = kind << 40 | near[i][:, :, None] << 14 | near[j][:, None, :] << 2
-        parity = (odd[i] << 1 | odd[j]).astype(np.int64)[:, None]
-        keys += [both[:, 0, :1] | parity, both.reshape(-1, 36) | parity ^ 3]
-        sides += [ONE] + [OTHER] * 36
+        flips = 1 << np.arange(SEGMENTS[i][1])
+        one = kind << 40 | (parts[i][:, None] ^ flips) << 13 | near[j][:, :1] << 1 | odd[j][:, None]
+        keys += [one, kind << 40 | parts[i][:, None] << 13 | near[j] << 1 | odd[j][:, None] ^ 1]
+        sides += [ONE] * len(flips) + [OTHER] * 6
     keys = np.hstack(keys)
     order = np.argsort(keys, axis=1, kind="stable")
     keys, sides = np.take_along_axis(keys, order, 1), np.array(sides)[order]
