@@ -45,7 +45,7 @@ def commit_log(spark: SparkSession, table_path: str) -> list:
     """Committed versions, oldest first (one small record per upsert)."""
     try:
         log = spark.read.schema(LOG_SCHEMA).json(f"{table_path}/{LOG_DIR}/*")
-        return sorted(log.collect(), key=lambda r: r["version"])
+        return sorted(log.collect(), key=lambda r: (r["version"], r["data_dir"]))
     except AnalysisException:
         return []
 
@@ -95,8 +95,13 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
 def _commit(spark: SparkSession, table_path: str, version: int, data_dir: str,
             batch: str | None, parts: list | None, schema: str | None) -> None:
     record = spark.createDataFrame([(version, data_dir, batch, parts, schema)], LOG_SCHEMA)
-    # fails if another writer committed this version first
-    record.coalesce(1).write.json(f"{table_path}/{LOG_DIR}/{version:012d}")
+    # a folder of its own: what a job leaves that stops while writing it is in nobody's way
+    record.coalesce(1).write.json(f"{table_path}/{LOG_DIR}/{version:012d}-{uuid.uuid4().hex}")
+
+
+def _has_rival(spark: SparkSession, table_path: str, version: int) -> bool:
+    """Whether another writer committed the same version at the same time."""
+    return sum(r["version"] == version for r in commit_log(spark, table_path)) > 1
 
 
 def upsert_newest(spark: SparkSession, table_path: str, incoming: DataFrame,
@@ -117,6 +122,8 @@ def upsert_newest(spark: SparkSession, table_path: str, incoming: DataFrame,
             merged = current.unionByName(incoming.select(*current.columns))
         keep_newest(merged, keys, order_col).write.parquet(f"{table_path}/{data_dir}")
         _commit(spark, table_path, version, data_dir, batch, None, None)
+        if _has_rival(spark, table_path, version):  # merge again on top of both
+            return upsert_newest(spark, table_path, incoming, keys, order_col, return_table=return_table)
         return spark.read.parquet(f"{table_path}/{data_dir}")
 
     partition_cols = list(partition_cols)
@@ -135,4 +142,7 @@ def upsert_newest(spark: SparkSession, table_path: str, incoming: DataFrame,
     layout["partition_cols"] = partition_cols
     _commit(spark, table_path, version, data_dir, batch,
             json.dumps([list(v) for v in touched], default=str), json.dumps(layout))
+    if _has_rival(spark, table_path, version):
+        return upsert_newest(spark, table_path, incoming, keys, order_col,
+                             partition_cols=partition_cols, return_table=return_table)
     return read_current(spark, table_path) if return_table else None

@@ -3,9 +3,9 @@
 Projection files are read as a stream; every micro-batch is merged into the
 current table with :func:`yardline.operators.upsert.upsert_newest` (newest
 scrape per provider, player, season and week).  The stream's checkpoint
-records which files were consumed, and the table's commit log records which
-batches were merged, so a restart neither loses nor doubles lines, and the
-result does not depend on arrival order.
+records which files were consumed.  Merging a batch again gives the same table, so
+a restart neither loses nor doubles lines, several streams can feed one table, and
+the result does not depend on arrival order.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def start_projection_stream(spark: SparkSession, source: str, table_path: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_newest(batch.sparkSession, table_path, batch, PROJECTION_KEYS, ORDER_COLUMN,
-                      batch=str(batch_id), partition_cols=PROJECTION_PARTITIONS,
+                      partition_cols=PROJECTION_PARTITIONS,
                       return_table=False)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
