@@ -11,11 +11,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardline.operators.glm import fit_logistic_map
-from yardline.operators.logit_posterior import softplus, summarize_posterior
+from yardline.operators.logit_posterior import posterior_grid, softplus, summarize_posterior
 from yardline.plans import cohorts
 from yardline.plans.cohorts import DEFAULT_SEASON
 from yardline.session import pin
@@ -23,7 +25,6 @@ from yardline.session import pin
 PRIOR_SD = 5.0
 DENSITY_POINTS = 512
 DENSITY_HALF_WIDTH = 4.0     # coefficient density grids span estimate +/- 4 sd
-EXACT_REPLICATE_LIMIT = 10_000   # above this cohort size, a normal curve is used
 REPLICATE_GRID_POINTS = 2001
 
 POSTERIOR_COLUMNS = ("n", "k", "alpha_mean", "alpha_sd", "alpha_q025", "alpha_q975", "p_mean")
@@ -87,46 +88,41 @@ def build_predictive_check_by_group(skill: DataFrame, prior_sd: float = PRIOR_SD
                       ((F.col("observed") - F.col("rep_mean")) / F.col("rep_sd")).alias("z"))
 
 
-def build_replicate_rate_distribution(skill: DataFrame, prior_sd: float = PRIOR_SD,
-                                      exact_limit: int = EXACT_REPLICATE_LIMIT) -> DataFrame:
+def log_factorial(n: Column) -> Column:
+    """log(n!) by Stirling's series, exact to about 1e-9; small values from a table."""
+    small = F.array(*[F.lit(math.lgamma(k + 1)) for k in range(10)])
+    x = F.greatest(n, F.lit(1)).cast("double")
+    series = (x * F.log(x) - x + F.log(2 * math.pi * x) / 2
+              + 1 / (12 * x) - 1 / (360 * x * x * x) + 1 / (1260 * F.pow(x, F.lit(5.0))))
+    return F.when(n < 10, F.get(small, n.cast("int"))).otherwise(series)
+
+
+def build_replicate_rate_distribution(skill: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
     """P(j injured of N) for j = 0..N, mixing the binomial over the pooled posterior.
 
-    Up to ``exact_limit`` rows the binomial is mixed over a posterior grid
-    ((grid points) x (N + 1) rows, summed per j); beyond it the count is
-    approximated by a normal curve with the predictive mean and variance.
+    Each point of the posterior grid adds to the counts within nine standard
+    deviations of its mean (and twenty counts more); outside, the binomial adds
+    less than 1e-15.  So rows grow with the root of N, not with N.
     """
     spark = skill.sparkSession
     counts = pooled_counts(skill)
     size = int(counts.first()["n"])
     if size == 0:
         return spark.createDataFrame([], "j bigint, rate double, probability double")
-    if size > exact_limit:
-        post = summarize_posterior(counts, [], prior_sd).first()
-        mu, var = post["p_mean"], post["p_pq"] / size + post["p_var"]
-        sd = var ** 0.5
-        j = spark.range(0, size + 1).select(F.col("id").alias("j"))
-        z = (F.col("j") / F.lit(float(size)) - F.lit(mu)) / F.lit(sd)
-        return j.select("j", (F.col("j") / F.lit(float(size))).alias("rate"),
-                        (F.exp(-z * z / 2) / F.lit(2.5066282746310002 * sd * size))
-                        .alias("probability"))
-    from yardline.operators.logit_posterior import posterior_grid
+    n = F.lit(size).cast("long")
     grid = posterior_grid(counts, [], prior_sd, REPLICATE_GRID_POINTS)
     grid = grid.withColumn("omega", F.col("w") / F.sum("w").over(Window.partitionBy()))
-    # log binomial coefficients as a running sum of log((N - t + 1) / t)
-    t = F.col("id")
-    log_choose = (spark.range(0, size + 1)
-                  .withColumn("_term", F.when(t == 0, F.lit(0.0)).otherwise(
-                      F.log(F.lit(float(size)) - t + 1) - F.log(t)))
-                  .select(F.col("id").alias("j"), F.sum("_term").over(
-                      Window.orderBy("id").rowsBetween(Window.unboundedPreceding, 0))
-                      .alias("log_choose")))
-    pairs = grid.select("a", "omega", F.explode(F.sequence(F.lit(0), F.lit(size))).alias("j"))
-    pairs = pairs.join(log_choose, "j")
-    log_pmf = (F.col("log_choose") - F.col("j") * softplus(-F.col("a"))
-               - (F.lit(size) - F.col("j")) * softplus(F.col("a")))
-    probs = pairs.groupBy("j").agg(F.sum(F.col("omega") * F.exp(log_pmf)).alias("probability"))
-    return probs.select(F.col("j").cast("long").alias("j"),
-                        (F.col("j") / F.lit(float(size))).alias("rate"), "probability")
+    chance = 1 / (1 + F.exp(-F.col("a")))
+    reach = 9 * F.sqrt(n * chance * (1 - chance)) + 20
+    near = F.sequence(F.greatest(F.floor(n * chance - reach), F.lit(0)), F.least(F.ceil(n * chance + reach), n))
+    pairs = grid.where("omega > 1e-15").select("a", "omega", F.explode(near).alias("j"))
+    j = F.col("j")
+    log_pmf = (log_factorial(n) - log_factorial(j) - log_factorial(n - j)
+               - j * softplus(-F.col("a")) - (n - j) * softplus(F.col("a")))
+    mixed = pairs.groupBy("j").agg(F.sum(F.col("omega") * F.exp(log_pmf)).alias("probability"))
+    every = spark.range(size + 1).select(F.col("id").alias("j")).join(mixed, "j", "left")
+    return every.select("j", (j / F.lit(float(size))).alias("rate"),
+                        F.coalesce("probability", F.lit(0.0)).alias("probability"))
 
 
 def design_levels(cohort_full: DataFrame) -> list[str]:
