@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\v\f\r"
 # month/day/four-digit-year, one or two digits for month and day
 MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
@@ -13,9 +14,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: str | Column) -> Column:
+    """Text without surrounding white space: blanks, tabs and line ends."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def clean_text(c: str | Column) -> Column:
     """Trim surrounding white space; empty text becomes NULL."""
-    t = F.trim(_col(c))
+    t = strip(c)
     return F.when(t != F.lit(""), t)
 
 
@@ -25,10 +31,5 @@ def parse_month_day_year(c: str | Column) -> Column:
     The shape is checked first so that ISO dates, long years or trailing text
     never parse; ``try_to_date`` then rejects impossible calendar dates.
     """
-    t = F.trim(_col(c))
+    t = strip(c)
     return F.when(t.rlike(MDY_PATTERN), F.try_to_date(t, "M/d/yyyy"))
-
-
-def trimmed_position(c: str | Column = "pos1") -> Column:
-    """Position label with surrounding white space removed."""
-    return F.trim(_col(c))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yardline.functions.text import strip
 from yardline.functions.nulls import in_set_or_false
 from yardline.plans.seasons import FIRST_WEEK, LAST_WEEK, SKILL_POSITIONS
 from yardline.sources.tables import read_table
@@ -29,12 +30,12 @@ def season_games(game: DataFrame, season: int) -> DataFrame:
 
 def bio(player: DataFrame) -> DataFrame:
     """``player, pos1 (trimmed), height, weight``."""
-    return player.select("player", F.trim("pos1").alias("pos1"), "height", "weight")
+    return player.select("player", strip("pos1").alias("pos1"), "height", "weight")
 
 
 def injured_report(gstat: str = "gstat"):
     """A report counts as an injury when its trimmed status is exactly IR or Out."""
-    return in_set_or_false(F.trim(F.col(gstat)), INJURED_STATUSES)
+    return in_set_or_false(strip(F.col(gstat)), INJURED_STATUSES)
 
 
 def build_injury_flags(game: DataFrame, injury: DataFrame, player: DataFrame,
@@ -138,7 +139,7 @@ def build_cohort_by_season(game: DataFrame, offense: DataFrame, injury: DataFram
         "seas", "player", injured_report().cast("int").alias("hurt"))
     members = played.unionByName(reported).groupBy("seas", "player").agg(
         F.max("hurt").alias("injured"))
-    pos = player.select("player", F.trim("pos1").alias("pos")).where(
+    pos = player.select("player", strip("pos1").alias("pos")).where(
         F.col("pos").isin(list(positions)))
     cohort = members.join(pos, "player")
     out = cohort.groupBy("seas", "pos").agg(

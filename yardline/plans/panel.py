@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardline.functions.text import strip
 from yardline.operators.beta_binomial import fit_beta_binomial
 from yardline.operators.skew import hot_keys, salted_join
 from yardline.plans.seasons import FIRST_WEEK, LAST_WEEK, SKILL_POSITIONS
@@ -34,7 +35,7 @@ HISTOGRAM_BINS = 30
 
 def skill_players(player: DataFrame, positions=SKILL_POSITIONS) -> DataFrame:
     """``player, pos1`` with the trimmed position among ``positions``."""
-    return (player.select("player", F.trim("pos1").alias("pos1"))
+    return (player.select("player", strip("pos1").alias("pos1"))
                   .where(F.col("pos1").isin(list(positions))))
 
 
@@ -100,7 +101,7 @@ def build_pseudo_count_rate(wide: DataFrame, pooled: DataFrame | None = None) ->
     pooled = build_pooled_ratio(wide) if pooled is None else pooled
     p = pooled.select("seas", "pos1", *[F.col(c).alias(f"r_{c}")
                                         for c in ("ry_ra", "recy_trg", "py_pa")])
-    j = wide.join(p, ["seas", "pos1"], "left")
+    j = wide.join(F.broadcast(p), ["seas", "pos1"], "left")  # one row a season and position
 
     def shrunk(yards, attempts, rate):
         return (F.col(yards) + F.col(rate)) / (F.col(attempts) + 1)
@@ -127,7 +128,7 @@ def build_beta_binomial_prior(wide: DataFrame) -> DataFrame:
 def build_empirical_bayes_rate(wide: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Catch rate per player-season shrunk toward its season-position prior."""
     prior = build_beta_binomial_prior(wide) if prior is None else prior
-    pairs = catch_pairs(wide).join(prior.select("seas", "pos1", "alpha", "beta"),
+    pairs = catch_pairs(wide).join(F.broadcast(prior.select("seas", "pos1", "alpha", "beta")),
                                    ["seas", "pos1"], "left")
     rate = (F.col("x") + F.col("alpha")) / (F.col("n") + F.col("alpha") + F.col("beta"))
     return pairs.select("player", "seas", "pos1",
@@ -144,7 +145,7 @@ def build_histogram_faceted(wide: DataFrame, bins: int = HISTOGRAM_BINS) -> Data
         ["player", "seas", "pos1"], list(METRICS), "metric", "value")
     longv = longv.withColumn("value", F.col("value").cast("double"))
     ranges = longv.groupBy("metric").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    j = longv.join(ranges, "metric").withColumn(
+    j = longv.join(F.broadcast(ranges), "metric").withColumn(
         "w", (F.col("hi") - F.col("lo")) / F.lit(bins - 1))
     k = F.when(F.col("w") == 0, F.lit(0)).otherwise(
         F.greatest(F.ceil((F.col("value") - F.col("lo")) / F.col("w") - 0.5), F.lit(0)))
@@ -183,7 +184,7 @@ def build_season_smoothed_rates(wide: DataFrame) -> DataFrame:
                  .select("player", "seas", "pos1", "e.metric", "e.x", "e.n"))
     priors = fit_beta_binomial(pairs.where(F.col("x") <= F.col("n")),
                                ["metric", "seas", "pos1"])
-    shrunk = pairs.join(priors.select("metric", "seas", "pos1", "alpha", "beta"),
+    shrunk = pairs.join(F.broadcast(priors.select("metric", "seas", "pos1", "alpha", "beta")),
                         ["metric", "seas", "pos1"], "left")
     shrunk = shrunk.select("player", "seas", "metric", F.when(
         F.col("x") <= F.col("n"),

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yardline.functions.text import parse_month_day_year
+from yardline.functions.text import parse_month_day_year, strip
 from yardline.operators.ordering import ordered_index
 from yardline.operators.upsert import upsert_newest
 from yardline.session import fresh_path
@@ -151,7 +151,7 @@ def build_consensus(scored: DataFrame, weights: Mapping[str, float] | None = Non
     agg = scored.withColumn("_w", w).groupBy("player").agg(
         F.min("pos").alias("pos"),
         F.avg("total").alias("average"),
-        (F.sum(F.col("_w") * F.col("total")) / F.sum("_w")).alias("weighted"),
+        F.try_divide(F.sum(F.col("_w") * F.col("total")), F.sum("_w")).alias("weighted"),
         F.median("total").alias("robust"),
         F.stddev_samp("total").alias("sd_pts"),
         F.percentile("total", 0.05).alias("floor"),
@@ -181,12 +181,12 @@ def build_value_over_replacement(consensus: DataFrame,
                            [F.col("points").desc_nulls_last(), F.col("player").asc()],
                            name="_rank")
     sizes = ranked.groupBy("avg_type", "pos").agg(F.count(F.lit(1)).alias("_size"))
-    with_size = ranked.join(sizes, ["avg_type", "pos"])
+    with_size = ranked.join(F.broadcast(sizes), ["avg_type", "pos"])  # a few types and positions
     target = F.least(F.coalesce(rank_of, F.col("_size")), F.col("_size"))
     repl = with_size.where(F.col("_rank") == target).select(
         F.col("avg_type").alias("_t"), F.col("pos").alias("_p"),
         F.col("points").alias("_repl"))
-    out = ranked.join(repl, ranked["avg_type"].eqNullSafe(repl["_t"])
+    out = ranked.join(F.broadcast(repl), ranked["avg_type"].eqNullSafe(repl["_t"])
                       & ranked["pos"].eqNullSafe(repl["_p"]), "left")
     return out.select("player", "pos", "avg_type", "points",
                       (F.col("points") - F.col("_repl")).alias("points_vor"))
@@ -211,7 +211,7 @@ def build_projection_risk(consensus: DataFrame, ecr: DataFrame) -> DataFrame:
     groups = j.groupBy("avg_type", "pos").agg(
         F.avg("sd_pts").alias("_m1"), F.stddev_samp("sd_pts").alias("_s1"),
         F.avg("sd_ecr").alias("_m2"), F.stddev_samp("sd_ecr").alias("_s2"))
-    j = j.join(groups, ["avg_type", "pos"], "left")
+    j = j.join(F.broadcast(groups), ["avg_type", "pos"], "left")
 
     def z(v, m, s):
         return F.when(F.col(s).isNotNull() & (F.col(s) != 0),
@@ -231,7 +231,7 @@ def build_market_mean(draft_market: DataFrame, value: str, season: int = DEFAULT
 def build_player_info(lines: DataFrame, player: DataFrame, season: int = DEFAULT_SEASON) -> DataFrame:
     """Name, height, weight and age of each projected player (NULL when unknown)."""
     projected = lines.groupBy("player").agg(F.min("pos").alias("pos"))
-    bio = player.select("player", F.trim("pname").alias("pname"), "height", "weight",
+    bio = player.select("player", strip("pname").alias("pname"), "height", "weight",
                         (F.lit(season) - F.year(parse_month_day_year("dob"))).cast("int")
                         .alias("age"))
     return projected.join(bio, "player", "left").select(

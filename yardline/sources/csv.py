@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from yardline.functions.text import strip
+
 PLAYER_SCHEMA = "player string, pname string, pos1 string, height int, weight int, dob string"
 NA_TOKEN = "NA"
 
@@ -50,7 +52,7 @@ def read_delimited_trimmed(spark: SparkSession, path: str,
                          multiLine=multiline, encoding="UTF-8")
     cols = []
     for f in typed.fields:
-        t = F.trim(F.col(f.name))
+        t = strip(F.col(f.name))
         clean = F.when((t != F.lit("")) & (t != F.lit(null_token)), t)
         if not isinstance(f.dataType, StringType):
             clean = clean.try_cast(f.dataType)
@@ -65,12 +67,12 @@ def write_typed(df: DataFrame, out_path: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, csv_path: str, out_path: str,
-             schema: str | StructType = PLAYER_SCHEMA) -> DataFrame:
+             schema: str | StructType = PLAYER_SCHEMA, multiline: bool = False) -> DataFrame:
     """Read a text table keeping blanks and case, store it typed, return it."""
-    return write_typed(read_delimited(spark, csv_path, schema), out_path)
+    return write_typed(read_delimited(spark, csv_path, schema, multiline=multiline), out_path)
 
 
 def csv_scan_trimmed(spark: SparkSession, csv_path: str, out_path: str,
-                     schema: str | StructType = PLAYER_SCHEMA) -> DataFrame:
+                     schema: str | StructType = PLAYER_SCHEMA, multiline: bool = False) -> DataFrame:
     """Read a text table trimming values, store it typed, return it."""
-    return write_typed(read_delimited_trimmed(spark, csv_path, schema), out_path)
+    return write_typed(read_delimited_trimmed(spark, csv_path, schema, multiline=multiline), out_path)
