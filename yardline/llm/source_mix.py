@@ -138,7 +138,8 @@ def take_mix(documents: DataFrame, **settings) -> DataFrame:
     same = (F.col("doc_id").eqNullSafe(F.col(names["doc_id"])) & F.col("source").eqNullSafe(F.col(names["source"]))
             & (count_words(F.col("text")) == F.col(size)))
     words = F.least(F.col(taken) - F.col(copy) * F.col(size), size)
-    cut = F.regexp_substr("text", F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+" + WORD + "+){"), words, F.lit("}")))
+    spaced = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))  # words and the space before
+    cut = F.array_join(F.slice(spaced, F.lit(1), words.cast("int")), "")
     mixed = (documents.join(mix, same)
              .withColumn(copy, F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"({taken} - 1) div {size}"))))
              .withColumn("text", F.when(words < F.col(size), cut).otherwise(F.col("text"))))
