@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from yardline.operators.beta_binomial import fit_beta_binomial
 from yardline.operators.glm import fit_logistic_map, fit_ols
 from yardline.operators.logit_posterior import summarize_posterior
-from yardline.operators.mixed import fit_mixed, group_effects_table
+from yardline.operators.mixed import MixedPriors, fit_mixed, group_effects_table, highest_mode, log_volume
 from yardline.plans import injury_models, panel
 
 
@@ -301,3 +301,87 @@ def test_marginal_effects_along_age(spark):
         assert tied[("age", k)]["estimate"] == pytest.approx(1 + 0.5 * v - 0.01 * v * v)
         assert held[("age", k)]["lower"] < held[("age", k)]["estimate"] < held[("age", k)]["upper"]
     assert held[("age", 0)]["value"] == 20.0 and held[("age", 4)]["value"] == 34.0
+
+
+def test_beta_binomial_memory_does_not_follow_the_largest_count(spark):
+    rows = [("g", 40_000_000, 100_000_000), ("g", 3, 10), ("g", 300, 900), ("g", 0, 4), ("g", 7, 9)]
+    row = fit_beta_binomial(spark.createDataFrame(rows, "grp string, x long, n long"), ["grp"]).first()
+    xs, ns = [r[1] for r in rows], [r[2] for r in rows]
+    best = beta_binomial_loglik(row["alpha"], row["beta"], xs, ns)
+    assert row["players"] == 5
+    for da, db in [(1.05, 1), (0.95, 1), (1, 1.05), (1, 0.95)]:
+        assert beta_binomial_loglik(row["alpha"] * da, row["beta"] * db, xs, ns) <= best + 1e-6
+
+
+def sds_and_correlations(u, w):
+    """Raw effect sds and correlations from log sds and unconstrained correlations."""
+    q = len(w)
+    partial = iter(np.tanh(u[q:]))
+    chol = np.eye(q)
+    for i in range(1, q):
+        for j in range(i):
+            chol[i, j] = next(partial) * math.sqrt(1 - (chol[i, :j] ** 2).sum())
+        chol[i, i] = math.sqrt(1 - (chol[i, :i] ** 2).sum())
+    half = w @ (np.exp(u[:q])[:, None] * chol)
+    cov = half @ half.T
+    sds = np.sqrt(np.diag(cov))
+    return np.concatenate([sds, (cov / np.outer(sds, sds))[np.tril_indices(q, -1)]]), cov
+
+
+def numeric_log_volume(u, w, h=1e-5):
+    steps = h * np.eye(len(u))
+    columns = [(sds_and_correlations(u + e, w)[0] - sds_and_correlations(u - e, w)[0]) / (2 * h) for e in steps]
+    return np.linalg.slogdet(np.array(columns))[1]
+
+
+def test_volume_of_sds_and_correlations_matches_numeric_derivative():
+    rng = np.random.default_rng(8)
+    for q in (1, 2, 3, 4):
+        w = np.eye(q)
+        w[0, 1:], w[range(1, q), range(1, q)] = rng.normal(size=q - 1), rng.uniform(0.5, 2, q - 1)
+        points = rng.normal(scale=0.7, size=(4, q + q * (q - 1) // 2))
+        apart = [log_volume(u, w) - numeric_log_volume(u, w) for u in points]
+        np.testing.assert_allclose(apart, apart[0], atol=1e-6)  # equal up to a constant
+
+
+def test_three_effect_fit_is_a_mode_of_the_dense_posterior(spark):
+    rng = np.random.default_rng(12)
+    groups, each = 40, 12
+    g = np.repeat(np.arange(groups), each)
+    t = rng.normal(size=groups * each)
+    z = np.column_stack([t, t ** 2])
+    effects = rng.multivariate_normal([0, 0, 0], [[1, .3, 0], [.3, .5, -.1], [0, -.1, .3]], groups)
+    y = 2 + t + (np.column_stack([np.ones(len(t)), z]) * effects[g]).sum(1) + rng.normal(scale=0.5, size=len(t))
+    rows = spark.createDataFrame([(str(a), float(b), c.tolist(), c.tolist()) for a, b, c in zip(g, y, z)],
+                                 "g string, y double, x array<double>, z array<double>")
+    fit = fit_mixed(rows, ["t", "t2"], ["t", "t2"])
+    assert fit.converged
+    priors, w = MixedPriors(), fit.scaling["w"]
+    own = np.column_stack([np.ones(len(t)), z])
+    centred = np.column_stack([np.ones(len(t)), z - z.mean(0)])
+    prior_cov = np.diag([priors.intercept_sd ** 2, priors.slope_sd ** 2, priors.slope_sd ** 2])
+
+    def log_posterior(u):
+        sigma, (raw, cov) = math.exp(u[0]), sds_and_correlations(u[1:], w)
+        v = (g[:, None] == g) * (own @ cov @ own.T) + centred @ prior_cov @ centred.T + sigma ** 2 * np.eye(len(y))
+        fitted = -0.5 * (np.linalg.slogdet(v)[1] + y @ np.linalg.solve(v, y))
+        corr = cov / np.outer(raw[:3], raw[:3])
+        return (fitted - 2 * math.log1p((sigma / max(2.5, y.std(ddof=1))) ** 2 / 3) + u[0]
+                - np.log1p((raw[:3] / priors.sd_scale) ** 2).sum()
+                + (priors.lkj_eta - 1) * np.linalg.slogdet(corr)[1] + numeric_log_volume(u[1:], w))
+
+    half = fit.sigma * fit.lchol
+    sds = np.sqrt((half ** 2).sum(1))
+    chol = half / sds[:, None]
+    partial = [chol[i, j] / math.sqrt(1 - (chol[i, :j] ** 2).sum()) for i in range(3) for j in range(i)]
+    u = np.concatenate([[math.log(fit.sigma)], np.log(sds), np.arctanh(partial)])
+    slopes = [(log_posterior(u + e) - log_posterior(u - e)) / 0.002 for e in 0.001 * np.eye(7)]
+    np.testing.assert_allclose(slopes, 0, atol=0.02)
+
+
+def test_highest_of_two_modes_is_kept():
+    def values(points):
+        return np.array([np.log(np.exp(-(u[0] + 3) ** 2) + 5 * np.exp(-(u[0] - 3) ** 2)) for u in points])
+    for starts in ([-2.5, 2.5], [2.5, -2.5]):
+        u, _, converged = highest_mode(values, [np.array([s]) for s in starts], 60, 1e-6)
+        assert converged and u[0] == pytest.approx(3, abs=1e-3)

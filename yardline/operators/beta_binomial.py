@@ -3,9 +3,8 @@
 For pairs (x successes of n trials) the beta-binomial log-likelihood is, up
 to a constant, sum_j [A_j ln(a + j) + B_j ln(b + j) - C_j ln(a + b + j)]
 where A_j, B_j and C_j count the pairs with x > j, n - x > j and n > j.  So a
-group is summarised by three histograms with max(n) rows, however many
-pairs it has, and past small j only the runs of equal counts matter (see
-:class:`Counts`).  The histograms are built with one ``groupBy``; each
+group is summarised by three histograms of its distinct counts, and past small
+j only the runs between them matter (see :class:`Counts`).  The histograms are built with one ``groupBy``; each
 group's fit then runs in ``applyInPandas`` on that bounded table: the mean
 mu = a / (a + b) is solved by safeguarded Newton steps (the likelihood is
 concave in mu for a fixed a + b) for a whole grid of log(a + b) values at once, and the grid is
@@ -30,29 +29,27 @@ HEAD = 256   # counts up to this j are summed term by term; beyond it, by runs
 
 
 class Counts:
-    """One of the arrays A, B or C: term-by-term below ``HEAD``, constant runs above.
-
-    A count array is a step function of j; past the first ``HEAD`` entries its
-    sums sum_j c_j f(s + j) are taken run by run in closed form (log-gamma,
-    digamma and trigamma differences, whose series are exact to double
-    precision at arguments of at least ``HEAD``).  The cost of a fit is then
-    bounded by the number of distinct counts, not by the largest count.
+    """How many of a group's values exceed j, for every j: one of A, B or C.
+
+    Built from the distinct ``values`` and how often each occurs.  The numbers are
+    kept term by term below ``HEAD`` and as constant runs between distinct values
+    above, where the sums sum_j c_j f(s + j) are taken run by run in closed form
+    (log-gamma, digamma and trigamma differences, whose series are exact to double
+    precision at arguments of at least ``HEAD``).  Memory and time are thus bounded
+    by the number of distinct values, however large the values are.
     """
 
-    def __init__(self, above: np.ndarray):
-        self.head = above[:HEAD]
-        self.j = np.arange(len(self.head), dtype=float)
-        tail = above[HEAD:]
-        if len(tail):
-            cut = np.flatnonzero(np.diff(tail)) + 1
-            lo = np.concatenate([[0], cut])
-            hi = np.concatenate([cut, [len(tail)]])
-            keep = tail[lo] != 0
-            self.lo = (lo[keep] + HEAD).astype(float)
-            self.hi = (hi[keep] + HEAD).astype(float)
-            self.cnt = tail[lo][keep]
-        else:
-            self.lo = self.hi = self.cnt = np.zeros(0)
+    def __init__(self, values: np.ndarray, times: np.ndarray):
+        order = np.argsort(values)
+        values, times = values[order].astype(np.int64), times[order].astype(float)
+        at_least = np.append(np.cumsum(times[::-1])[::-1], 0.0)   # pairs from each value on
+        top = min(int(values[-1]), HEAD) if len(values) else 0
+        self.head = at_least[np.searchsorted(values, np.arange(top), side="right")]
+        self.j = np.arange(top, dtype=float)
+        large = values > HEAD
+        self.hi = values[large].astype(float)
+        self.lo = np.concatenate([[float(HEAD)], self.hi])[:len(self.hi)]
+        self.cnt = at_least[:-1][large]
 
     def any(self) -> bool:
         return bool(self.head.any() or self.cnt.any())
@@ -140,10 +137,8 @@ def _profile(ts: np.ndarray, A: Counts, B: Counts, C: Counts):
     return ll, mus
 
 
-def fit_histograms(A: np.ndarray, B: np.ndarray, C: np.ndarray,
-                   cap: float = MAX_CONCENTRATION):
-    """(alpha, beta, capped) maximising the likelihood given the three count arrays."""
-    A, B, C = Counts(A), Counts(B), Counts(C)
+def fit_histograms(A: Counts, B: Counts, C: Counts, cap: float = MAX_CONCENTRATION):
+    """(alpha, beta, capped) maximising the likelihood given the three histograms."""
     ts = np.linspace(np.log(MIN_CONCENTRATION), np.log(cap), 161)
     for _ in range(4):
         ll, mus = _profile(ts, A, B, C)
@@ -177,14 +172,9 @@ def fit_beta_binomial(pairs: DataFrame, group_cols: Sequence[str], x_col: str =
                " capped boolean")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        top = int(pdf["v"].max())
-        counts = np.zeros((3, top + 2))
-        for kind, v, cnt in pdf[["kind", "v", "cnt"]].itertuples(index=False):
-            counts[int(kind), int(v)] += cnt
-        # A_j = pairs with value > j: reverse cumulative sums shifted by one
-        above = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1][:, 1:]
-        A, B, C = above[0][:top], above[1][:top], above[2][:top]
-        players = int(counts[2].sum())
+        kinds = [pdf[pdf["kind"] == k] for k in range(3)]
+        A, B, C = (Counts(k["v"].to_numpy(), k["cnt"].to_numpy()) for k in kinds)
+        players = int(kinds[2]["cnt"].sum())
         alpha, beta, capped = fit_histograms(A, B, C, cap)
         row = {c: pdf[c].iloc[0] for c in group_cols}
         row.update(players=players, alpha=alpha, beta=beta,
