@@ -77,3 +77,21 @@ def test_rates_overall_is_weighted_mean(spark, season):
         sum(r["rate"] * r["players"] for r in parts) / total["players"])
     codes = {r["pos"]: r["code"] for r in cohorts.build_factor_codes(skill).collect()}
     assert codes == {"QB": 1, "RB": 2, "TE": 3, "WR": 4}
+
+
+def test_recurrence_needs_consecutive_seasons(spark):
+    members = spark.createDataFrame(
+        [(2015, "a", "QB", 1), (2016, "a", "QB", 1), (2017, "a", "QB", 0), (2015, "b", "QB", 1), (2017, "b", "QB", 1)],
+        "seas int, player string, pos string, injured int")
+    got = [tuple(r) for r in cohorts.build_injury_recurrence(members).collect()]
+    assert got == [("QB", 1, 2, 1, 0.5)]
+
+
+def test_funnel_counts_each_exclusion(spark):
+    rows = [("a", "QB", 70, 200, 1), ("b", "K", 70, 200, 1), (None, None, None, None, 0), ("d", "WR", None, 190, 1)]
+    cohort = spark.createDataFrame(rows, "player string, pos string, height int, weight int, injured int")
+    stages = ["merged", "positions", "known", "complete"]
+    got = [tuple(r) for r in cohorts.build_cohort_funnel(cohort).orderBy("step").collect()]
+    assert got == list(zip(range(1, 5), stages, (4, 3, 2, 1), (3, 2, 2, 1)))
+    empty = cohorts.build_cohort_funnel(cohort.limit(0)).orderBy("step").collect()
+    assert [tuple(r) for r in empty] == [(k, s, 0, 0) for k, s in enumerate(stages, 1)]

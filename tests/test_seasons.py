@@ -147,3 +147,13 @@ def test_anypa_options(spark):
     assert anypa(sack_yards_positive=True) == {"Q-1": pytest.approx(305 / 31)}
     kept = anypa(keep_unsacked=True)
     assert kept["Q-1"] == pytest.approx(285 / 31) and kept["Q-2"] == pytest.approx(5.0)
+
+
+def test_position_rank_shares_places_and_looks_back_one_year(spark):
+    rows = [(2015, "a", "QB", 10.0), (2015, "b", "QB", 10.0), (2015, "c", "QB", 5.0), (2016, "a", "QB", 1.0),
+            (2016, "c", "QB", 9.0), (2017, "b", "QB", 3.0), (None, "d", "QB", 99.0)]
+    points = spark.createDataFrame(rows, "year int, player string, pos1 string, fanpts double")
+    got = {(r["year"], r["player"]): (r["pos_rank"], r["previous_rank"])
+           for r in seasons.build_season_position_rank(points).collect()}
+    assert got == {(2015, "a"): (1, None), (2015, "b"): (1, None), (2015, "c"): (3, None),
+                   (2016, "a"): (2, 1), (2016, "c"): (1, 3), (2017, "b"): (1, None)}

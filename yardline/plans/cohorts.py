@@ -125,9 +125,9 @@ def build_factor_codes(skill: DataFrame) -> DataFrame:
                          .alias("code"), "players")
 
 
-def build_cohort_by_season(game: DataFrame, offense: DataFrame, injury: DataFrame,
-                           player: DataFrame, positions=SKILL_POSITIONS) -> DataFrame:
-    """Injury rate of skill positions for every season at once.
+def skill_members(game: DataFrame, offense: DataFrame, injury: DataFrame, player: DataFrame,
+                  positions=SKILL_POSITIONS) -> DataFrame:
+    """``seas, player, pos, injured``: the skill cohorts of all seasons at once.
 
     Lines and reports are reduced to one (season, player) flag each and unioned,
     so one aggregation builds every season's cohort.
@@ -141,13 +141,44 @@ def build_cohort_by_season(game: DataFrame, offense: DataFrame, injury: DataFram
         F.max("hurt").alias("injured"))
     pos = player.select("player", strip("pos1").alias("pos")).where(
         F.col("pos").isin(list(positions)))
-    cohort = members.join(pos, "player")
-    out = cohort.groupBy("seas", "pos").agg(
+    return members.join(pos, "player").select("seas", "player", "pos", "injured")
+
+
+def build_cohort_by_season(game: DataFrame, offense: DataFrame, injury: DataFrame,
+                           player: DataFrame, positions=SKILL_POSITIONS) -> DataFrame:
+    """Injury rate of skill positions for every season."""
+    out = skill_members(game, offense, injury, player, positions).groupBy("seas", "pos").agg(
         F.count(F.lit(1)).alias("players"),
         F.sum("injured").cast("long").alias("injured_players"))
     return out.withColumn("rate", F.col("injured_players") / F.col("players"))
 
 
+def build_injury_recurrence(members: DataFrame) -> DataFrame:
+    """How often cohort members are injured in the next season, by position and injury in this one.
+
+    A player counts once for each pair of consecutive seasons in which they were
+    members; a missing season breaks the chain.
+    """
+    after = Window.partitionBy("player").orderBy("seas").rangeBetween(1, 1)
+    pairs = members.withColumn("next", F.max("injured").over(after)).where("next is not null")
+    out = pairs.groupBy("pos", F.col("injured").alias("injured_before")).agg(
+        F.count(F.lit(1)).alias("players"), F.sum("next").cast("long").alias("injured_next"))
+    return out.withColumn("rate", F.col("injured_next") / F.col("players"))
+
+
+def build_cohort_funnel(cohort: DataFrame) -> DataFrame:
+    """Players, and injured ones, left after each exclusion on the way to the injury regression."""
+    played_on = F.col("pos").isNull() | ~F.col("pos").isin("K", "LS")
+    known = played_on & F.col("pos").isNotNull()
+    stages = {"merged": F.lit(True), "positions": played_on, "known": known,
+              "complete": known & F.col("height").isNotNull() & F.col("weight").isNotNull()}
+    counts = cohort.agg(*[F.struct(F.lit(k).alias("step"), F.lit(name).alias("stage"),
+                                   F.count_if(kept).alias("players"),
+                                   F.count_if(kept & (F.col("injured") == 1)).alias("injured_players")).alias(name)
+                          for k, (name, kept) in enumerate(stages.items(), 1)])
+    return counts.select(F.inline(F.array(*stages)))
+
+
 # ---------------------------------------------------------------- analyses on a table folder
 
 def _season_cohort(spark, folder, season):
@@ -157,6 +188,17 @@ def _season_cohort(spark, folder, season):
                                read_table(spark, folder, "player"), season)
 
 
+def injury_recurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Injury rate in the season after an injury, and after none, per position."""
+    return build_injury_recurrence(skill_members(
+        *[read_table(spark, folder, name) for name in ("game", "offense", "injury", "player")]))
+
+
+def injury_cohort_funnel(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    """What each exclusion removes from a season's cohort."""
+    return build_cohort_funnel(_season_cohort(spark, folder, season))
+
+
 def injury_flags(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """IR/Out report counts and injured flag per player of a season."""
     return build_injury_flags(read_table(spark, folder, "game"),
@@ -270,3 +312,27 @@ cohort AS (
 SELECT seas, pos, count(*) AS players, CAST(sum(injured) AS BIGINT) AS injured_players,
   sum(injured) / count(*) AS rate
 FROM cohort GROUP BY seas, pos"""
+
+INJURY_RECURRENCE_SQL = """WITH
+games AS (SELECT gid, seas FROM game WHERE wk BETWEEN 1 AND 17),
+hurt AS (SELECT DISTINCT g.seas, i.player FROM injury i JOIN games g ON g.gid = i.gid
+         WHERE trim(i.gstat) IN ('IR', 'Out')),
+seen AS (SELECT g.seas, o.player FROM offense o JOIN games g ON g.gid = o.gid
+         UNION SELECT g.seas, i.player FROM injury i JOIN games g ON g.gid = i.gid),
+cohort AS (
+  SELECT s.seas, s.player, trim(p.pos1) AS pos, CAST(h.player IS NOT NULL AS INTEGER) AS injured
+  FROM seen s JOIN player p ON p.player = s.player
+  LEFT JOIN hurt h ON h.seas = s.seas AND h.player = s.player
+  WHERE trim(p.pos1) IN ('QB', 'RB', 'TE', 'WR'))
+SELECT a.pos, a.injured AS injured_before, count(*) AS players,
+  CAST(sum(b.injured) AS BIGINT) AS injured_next, sum(b.injured) / count(*) AS rate
+FROM cohort a JOIN cohort b ON b.player = a.player AND b.seas = a.seas + 1
+GROUP BY a.pos, a.injured"""
+
+INJURY_COHORT_FUNNEL_SQL = f"""WITH {_cohort_cte_sql()},
+reached AS (
+  SELECT injured, CASE WHEN pos IN ('K', 'LS') THEN 1 WHEN pos IS NULL THEN 2
+    WHEN height IS NULL OR weight IS NULL THEN 3 ELSE 4 END AS last FROM cohort),
+stages(step, stage) AS (VALUES (1, 'merged'), (2, 'positions'), (3, 'known'), (4, 'complete'))
+SELECT step, stage, count(last) AS players, count(*) FILTER (injured = 1) AS injured_players
+FROM stages LEFT JOIN reached ON last >= step GROUP BY step, stage"""

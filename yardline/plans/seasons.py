@@ -176,6 +176,37 @@ def build_qb_anypa(offense: DataFrame, player: DataFrame, game: DataFrame,
                       "anypa", "age", (F.col("age") * F.col("age")).cast("int").alias("age2"))
 
 
+def _year_before(column: str):
+    """``column`` of the same player's row for exactly the year before, NULL without one."""
+    return F.max(column).over(Window.partitionBy("player").orderBy("year").rangeBetween(-1, -1))
+
+
+def build_season_position_rank(points: DataFrame) -> DataFrame:
+    """Rank by points within season and position, with the player's rank of the year before.
+
+    Equal points share the best of their places.  Places come from
+    :func:`ordered_index`, so no task holds all players of a position.
+    """
+    scored = points.where(F.col("year").isNotNull()).select(
+        "year", "player", "pos1", "fanpts", F.round("fanpts", 6).alias("_score"))
+    placed = ordered_index(scored, ["year", "pos1"], [F.desc("_score"), F.asc("player")], name="_place")
+    shared = Window.partitionBy("year", "pos1", "_score")
+    return placed.withColumn("pos_rank", F.min("_place").over(shared)).select(
+        "year", "player", "pos1", "fanpts", "pos_rank", _year_before("pos_rank").alias("previous_rank"))
+
+
+def build_points_change_by_age(points: DataFrame) -> DataFrame:
+    """Mean change in points from one year to the next, by position and age in the later year.
+
+    Only players with both years count, so the curve does not rise because weaker
+    players drop out.
+    """
+    change = points.where(F.col("year").isNotNull()).withColumn("change", F.col("fanpts") - _year_before("fanpts"))
+    return change.where("change is not null and age is not null").groupBy("pos1", "age").agg(
+        F.count(F.lit(1)).alias("changes"), F.avg("change").alias("mean_change"),
+        F.stddev_samp("change").alias("sd_change"))
+
+
 # ---------------------------------------------------------------- analyses on a table folder
 
 def sacks_by_season(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,6 +238,16 @@ def season_points_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return season_points(spark, folder).groupBy("year").agg(F.sum("fanpts").alias("total"))
 
 
+def season_position_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each player finished within the position, and the year before."""
+    return build_season_position_rank(season_points(spark, folder))
+
+
+def points_change_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-on-year change in fantasy points by position and age."""
+    return build_points_change_by_age(season_points(spark, folder))
+
+
 def lag_by_player(spark: SparkSession, folder: str) -> DataFrame:
     """Season points with the same player's previous recorded season's points."""
     return build_lag_by_player(season_points(spark, folder))
@@ -316,3 +357,17 @@ SELECT year, player, pname, height, weight, total_pa, total_pc, total_py, total_
   CAST(year - {_BIRTH_YEAR_SQL} AS INTEGER) AS age,
   CAST((year - {_BIRTH_YEAR_SQL}) * (year - {_BIRTH_YEAR_SQL}) AS INTEGER) AS age2
 FROM joined WHERE anypa IS NOT NULL"""
+
+SEASON_POSITION_RANK_SQL = f"""WITH points AS ({SEASON_POINTS_SQL}),
+ranked AS (
+  SELECT year, player, pos1, fanpts,
+    rank() OVER (PARTITION BY year, pos1 ORDER BY round(fanpts, 6) DESC) AS pos_rank
+  FROM points WHERE year IS NOT NULL)
+SELECT r.*, b.pos_rank AS previous_rank
+FROM ranked r LEFT JOIN ranked b ON b.player = r.player AND b.year = r.year - 1"""
+
+POINTS_CHANGE_BY_AGE_SQL = f"""WITH points AS ({SEASON_POINTS_SQL})
+SELECT p.pos1, p.age, count(*) AS changes, avg(p.fanpts - b.fanpts) AS mean_change,
+  stddev_samp(p.fanpts - b.fanpts) AS sd_change
+FROM points p JOIN points b ON b.player = p.player AND b.year = p.year - 1
+WHERE p.age IS NOT NULL GROUP BY p.pos1, p.age"""
