@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from yardline.functions.text import parse_month_day_year, strip
+from yardline.operators import upsert
 from yardline.operators.upsert import read_current, upsert_newest
 from yardline.plans import injury_models, projections
 from yardline.streaming.projection_stream import maintain_latest_projections
@@ -43,11 +45,31 @@ def test_upsert_after_a_stop_during_commit(spark, tmp_path):
     table = str(tmp_path / "table")
     first = spark.createDataFrame([("a", 1, 1)], "k string, t int, v int")
     upsert_newest(spark, table, first, ["k"], "t")
-    os.makedirs(f"{table}/_log/000000000002")  # a commit folder without its record
+    os.makedirs(f"{table}/_log/000000000002")  # commit folders without their record
+    os.makedirs(f"{table}/_log/from-000000000000/000000000001-stopped")
     upsert_newest(spark, table, spark.createDataFrame([("a", 2, 5), ("b", 1, 7)], first.schema), ["k"], "t")
     assert sorted(tuple(r) for r in read_current(spark, table).collect()) == [("a", 2, 5), ("b", 1, 7)]
 
 
+def test_current_table_is_known_from_the_end_of_a_long_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "LOG_FOLDER", 2)
+    table = str(tmp_path / "table")
+    for t in range(7):
+        rows = spark.createDataFrame([(t % 3, "a", t), (t % 3, f"b{t}", t)], "part int, k string, t int")
+        upsert_newest(spark, table, rows, ["part", "k"], "t", partition_cols=["part"])
+    assert len(upsert.recent_commits(spark, table)) <= 4
+    found = sorted(tuple(r) for r in read_current(spark, table).collect())
+    assert found == sorted([(0, "a", 6), (1, "a", 4), (2, "a", 5), *((t % 3, f"b{t}", t) for t in range(7))])
+
+
+def test_rival_commits_of_one_version_lose_nothing():
+    def commit(version, folder, *parts):
+        return {"version": version, "data_dir": folder, "parts": json.dumps(parts), "before": None}
+    log = [commit(0, "a", [1], [2]), commit(1, "b", [1]), commit(1, "c", [1], [3])]
+    assert upsert._owners(log) == {(1,): ["b", "c"], (2,): ["a"], (3,): ["c"]}
+    assert upsert._owners([*log, commit(2, "d", [1])])[1,] == ["d"]
+
+
 def test_second_source_with_a_new_checkpoint_keeps_its_lines(spark, small, tmp_path):
     lines = spark.read.parquet(f"{small}/projection.parquet")
     for name, part in (("one", lines.where("season = 2017")), ("two", lines.where("season <> 2017"))):

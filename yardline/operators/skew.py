@@ -23,15 +23,11 @@ SALTS = 32
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """Non-NULL values of ``key`` held by more than ``share`` of the rows of ``df``."""
-    keys = df.select(key)
-    total = keys.count()
-    if total == 0:
-        return []
-    limit = max(1, int(1.0 / share))
-    heavy = (keys.where(F.col(key).isNotNull()).groupBy(key).count()
-                 .where(F.col("count") > F.lit(share * total))
-                 .orderBy(F.col("count").desc()).limit(limit).collect())
-    return [r[key] for r in heavy]
+    limit = int(1.0 / share)
+    # the grand total comes first, then the largest keys; one of them may be NULL
+    counts = (df.rollup(key).agg(F.grouping(key).alias("_all"), F.count(F.lit(1)).alias("_rows"))
+                .orderBy(F.desc("_all"), F.desc("_rows")).limit(limit + 2).collect())
+    return [r[key] for r in counts[1:] if r[key] is not None and r["_rows"] > share * counts[0]["_rows"]]
 
 
 def salted_join(facts: DataFrame, keyed: DataFrame, key: str, how: str, hot: list,

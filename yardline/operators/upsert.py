@@ -5,16 +5,18 @@ the rows with the greatest ordering value (exact repeats once, distinct
 rows tied on that value all kept), and writes the result to a new version
 folder.  A version becomes current only when a one-row commit record is
 written after the data; a stopped job leaves an uncommitted folder that
-readers ignore.  Commit records carry an optional batch id so a replayed
-batch (after a restart) is recognised and skipped.  The merge is
-idempotent, so reruns leave the same table.
+readers ignore.  The merge is idempotent, so reruns leave the same table;
+a batch id in the commit record lets a recent batch be skipped at once.
 
 With ``partition_cols`` (a subset of the keys, such as season and week) a
 version folder holds only the partitions its batch touched: the merge reads
 and rewrites those partitions and leaves the others where they are, so the
-cost of an upsert follows the batch, not the whole table.  The commit
-record lists the partitions it wrote; each partition is read from the
-newest commit that wrote it.
+cost of an upsert follows the batch, not the whole table.  A table without
+them is one partition.
+
+Commit records lie in log folders of ``LOG_FOLDER`` versions each.  The first
+record of a folder also says where every partition lies at that time, so the
+current table is known from the last two folders, however long the history.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from __future__ import annotations
 import json
 import operator
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
 
@@ -31,7 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LOG_DIR = "_log"
-LOG_SCHEMA = "version long, data_dir string, batch string, parts string, schema string"
+LOG_FOLDER = 64
+LOG_SCHEMA = "version long, data_dir string, batch string, parts string, before string, schema string"
 
 
 def keep_newest(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -41,108 +45,104 @@ def keep_newest(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFra
     return newest.where(F.col(order_col) == F.col("_newest")).drop("_newest").distinct()
 
 
-def commit_log(spark: SparkSession, table_path: str) -> list:
-    """Committed versions, oldest first (one small record per upsert)."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).json(f"{table_path}/{LOG_DIR}/*")
-        return sorted(log.collect(), key=lambda r: (r["version"], r["data_dir"]))
-    except AnalysisException:
+def _log_folder(table_path: str, number: int) -> str:
+    return f"{table_path}/{LOG_DIR}/from-{number * LOG_FOLDER:012d}"
+
+
+def recent_commits(spark: SparkSession, table_path: str) -> list:
+    """Records of the last two log folders, oldest first."""
+    def missing(number: int) -> bool:
+        try:
+            spark.read.text(_log_folder(table_path, number))
+            return False
+        except AnalysisException:
+            return True
+
+    end = 1
+    while not missing(end - 1):
+        end *= 2
+    count = bisect_left(range(end), True, key=missing)  # folders are numbered without gaps
+    if not count:
         return []
+    folders = [f"{_log_folder(table_path, k)}/*" for k in range(max(count - 2, 0), count)]
+    return sorted(spark.read.schema(LOG_SCHEMA).json(folders).collect(), key=lambda r: (r["version"], r["data_dir"]))
 
 
-def _owners(log: list) -> dict:
-    """Partition values -> folder of the newest commit that wrote them."""
-    owner = {}
+def _owners(log: list) -> dict[tuple, list[str]]:
+    """Partition values -> folders of the newest version that wrote them.
+
+    There are several only between two commits of one version by rival writers and
+    the merge that follows.
+    """
+    owner = {tuple(values): (-1, folders) for values, folders in json.loads(log[0]["before"] or "[]")} if log else {}
     for record in log:
-        for values in json.loads(record["parts"]):
-            owner[tuple(values)] = record["data_dir"]
-    return owner
+        for values in map(tuple, json.loads(record["parts"])):
+            version, folders = owner.get(values, (-1, []))
+            rivals = folders if version == record["version"] else []
+            owner[values] = record["version"], [*rivals, record["data_dir"]]
+    return {values: folders for values, (_, folders) in owner.items()}
 
 
-def _read_partitions(spark: SparkSession, table_path: str, owner: dict,
+def _read_partitions(spark: SparkSession, table_path: str, owner: dict[tuple, list[str]],
                      partition_cols: Sequence[str], schema: StructType) -> DataFrame:
     """Union of the given partitions: one scan per version folder, pruned to the
     partitions that folder still holds for the current table."""
     by_folder = {}
-    for values, data_dir in owner.items():
-        by_folder.setdefault(data_dir, []).append(values)
-    frames = []
-    for data_dir, owned in sorted(by_folder.items()):
-        def same(values):
-            return reduce(operator.and_, [F.col(c).isNull() if v is None else F.col(c) == F.lit(v)
-                                          for c, v in zip(partition_cols, values)])
-        keep = reduce(operator.or_, [same(v) for v in owned])
-        part = spark.read.schema(schema).parquet(f"{table_path}/{data_dir}")
-        frames.append(part.where(keep).select(*schema.names))
-    if not frames:
-        return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, frames)
+    for values, folders in owner.items():
+        for data_dir in folders:
+            by_folder.setdefault(data_dir, []).append(values)
+
+    def same(values):
+        return reduce(operator.and_, [F.col(c).isNull() if v is None else F.col(c) == F.lit(v)
+                                      for c, v in zip(partition_cols, values)], F.lit(True))
+    frames = [spark.read.schema(schema).parquet(f"{table_path}/{data_dir}")
+                   .where(reduce(operator.or_, map(same, owned))).select(*schema.names)
+              for data_dir, owned in sorted(by_folder.items())]
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], schema)
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The current table, or None before the first commit."""
-    log = commit_log(spark, table_path)
+    log = recent_commits(spark, table_path)
     if not log:
         return None
-    last = log[-1]
-    if last["parts"] is None:
-        return spark.read.parquet(f"{table_path}/{last['data_dir']}")
-    layout = json.loads(last["schema"])
-    return _read_partitions(spark, table_path, _owners(log), layout["partition_cols"],
-                            StructType.fromJson(layout))
-
-
-def _commit(spark: SparkSession, table_path: str, version: int, data_dir: str,
-            batch: str | None, parts: list | None, schema: str | None) -> None:
-    record = spark.createDataFrame([(version, data_dir, batch, parts, schema)], LOG_SCHEMA)
-    # a folder of its own: what a job leaves that stops while writing it is in nobody's way
-    record.coalesce(1).write.json(f"{table_path}/{LOG_DIR}/{version:012d}-{uuid.uuid4().hex}")
-
-
-def _has_rival(spark: SparkSession, table_path: str, version: int) -> bool:
-    """Whether another writer committed the same version at the same time."""
-    return sum(r["version"] == version for r in commit_log(spark, table_path)) > 1
+    layout = json.loads(log[-1]["schema"])
+    return _read_partitions(spark, table_path, _owners(log), layout["partition_cols"], StructType.fromJson(layout))
 
 
 def upsert_newest(spark: SparkSession, table_path: str, incoming: DataFrame,
                   keys: Sequence[str], order_col: str, batch: str | None = None,
-                  partition_cols: Sequence[str] | None = None,
+                  partition_cols: Sequence[str] = (),
                   return_table: bool = True) -> DataFrame | None:
     """Merge ``incoming`` into the table at ``table_path``; return the current table
     (or None with ``return_table=False``, which saves re-reading the commit log)."""
-    log = commit_log(spark, table_path)
+    log = recent_commits(spark, table_path)
     if batch is not None and any(r["batch"] == batch for r in log):
-        return read_current(spark, table_path)
-    version = (log[-1]["version"] + 1) if log else 1
+        return read_current(spark, table_path) if return_table else None
+    version = log[-1]["version"] + 1 if log else 0
     data_dir = f"v{version:012d}-{uuid.uuid4().hex}"
-    if partition_cols is None:
-        merged = incoming
-        if log:
-            current = spark.read.parquet(f"{table_path}/{log[-1]['data_dir']}")
-            merged = current.unionByName(incoming.select(*current.columns))
-        keep_newest(merged, keys, order_col).write.parquet(f"{table_path}/{data_dir}")
-        _commit(spark, table_path, version, data_dir, batch, None, None)
-        if _has_rival(spark, table_path, version):  # merge again on top of both
-            return upsert_newest(spark, table_path, incoming, keys, order_col, return_table=return_table)
-        return spark.read.parquet(f"{table_path}/{data_dir}")
-
-    partition_cols = list(partition_cols)
-    schema = incoming.schema
+    schema = StructType.fromJson(json.loads(log[-1]["schema"])) if log else incoming.schema
+    incoming = incoming.select(*schema.names)
     # the partitions this batch touches: bounded by the partition count
-    touched = [tuple(r) for r in incoming.select(*partition_cols).distinct().collect()]
+    touched = [tuple(r) for r in incoming.select(*partition_cols).distinct().collect()] if partition_cols else [()]
     owner = _owners(log)
-    existing = {v: d for v, d in owner.items() if v in set(touched)}
-    merged = incoming
-    if existing:
-        merged = merged.unionByName(
-            _read_partitions(spark, table_path, existing, partition_cols, schema))
-    (keep_newest(merged, keys, order_col).write.partitionBy(*partition_cols)
+    current = {values: owner[values] for values in touched if values in owner}
+    if current:
+        incoming_and_current = incoming.unionByName(
+            _read_partitions(spark, table_path, current, partition_cols, schema))
+    else:
+        incoming_and_current = incoming
+    (keep_newest(incoming_and_current, keys, order_col).write.partitionBy(*partition_cols)
         .parquet(f"{table_path}/{data_dir}"))
-    layout = json.loads(schema.json())
-    layout["partition_cols"] = partition_cols
-    _commit(spark, table_path, version, data_dir, batch,
-            json.dumps([list(v) for v in touched], default=str), json.dumps(layout))
-    if _has_rival(spark, table_path, version):
+
+    before = json.dumps([*owner.items()], default=str) if version % LOG_FOLDER == 0 else None
+    layout = {**json.loads(schema.json()), "partition_cols": [*partition_cols]}
+    record = spark.createDataFrame([(version, data_dir, batch, json.dumps(touched, default=str), before,
+                                     json.dumps(layout))], LOG_SCHEMA)
+    # a folder of its own: what a job leaves that stops while writing it is in nobody's way
+    record.coalesce(1).write.json(f"{_log_folder(table_path, version // LOG_FOLDER)}/{version:012d}-{uuid.uuid4().hex}")
+    if sum(r["version"] == version for r in recent_commits(spark, table_path)) > 1:
+        # another writer committed the same version: merge again on top of both
         return upsert_newest(spark, table_path, incoming, keys, order_col,
                              partition_cols=partition_cols, return_table=return_table)
     return read_current(spark, table_path) if return_table else None

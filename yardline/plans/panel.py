@@ -242,6 +242,11 @@ def _wide(spark, folder):
                              read_table(spark, folder, "game"))
 
 
+def _stored_wide(spark, folder):
+    """The season table for analyses that read it several times."""
+    return pin(_wide(spark, folder))
+
+
 def weekly_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Dense 17-week panel of skill-position player-seasons."""
     return build_weekly_panel(read_table(spark, folder, "offense"),
@@ -266,7 +271,7 @@ def position_pooled_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudo_count_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Yards rates shrunk by one pseudo-attempt."""
-    return build_pseudo_count_rate(_wide(spark, folder))
+    return build_pseudo_count_rate(_stored_wide(spark, folder))
 
 
 def beta_binomial_prior(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,17 +281,17 @@ def beta_binomial_prior(spark: SparkSession, folder: str) -> DataFrame:
 
 def empirical_bayes_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Catch rates shrunk toward their season-position prior."""
-    return build_empirical_bayes_rate(_wide(spark, folder))
+    return build_empirical_bayes_rate(_stored_wide(spark, folder))
 
 
 def histogram_faceted(spark: SparkSession, folder: str) -> DataFrame:
     """Faceted histogram counts of season totals."""
-    return build_histogram_faceted(_wide(spark, folder))
+    return build_histogram_faceted(_stored_wide(spark, folder))
 
 
 def season_smoothed_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Totals and smoothed rates per player-season, long."""
-    return build_season_smoothed_rates(_wide(spark, folder))
+    return build_season_smoothed_rates(_stored_wide(spark, folder))
 
 
 def weekly_rates_study(spark: SparkSession, folder: str) -> DataFrame:

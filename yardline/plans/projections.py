@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.functions.text import parse_month_day_year, strip
 from yardline.operators.ordering import ordered_index
-from yardline.operators.upsert import upsert_newest
-from yardline.session import fresh_path
+from yardline.operators.upsert import keep_newest, upsert_newest
+from yardline.session import fresh_path, pin
 from yardline.sources.tables import read_table
 
 PROJECTION_KEYS = ("data_src", "player", "season", "week")
@@ -34,14 +34,8 @@ AVG_TYPES = ("average", "weighted", "robust")
 
 def keep_latest(lines: DataFrame, keys: Sequence[str] = PROJECTION_KEYS,
                 order_col: str = "scraped_at") -> DataFrame:
-    """Per key, the line(s) with the greatest ``order_col``; exact repeats once.
-
-    One window partitioned by the key (a handful of scrapes per key); the
-    following distinct reuses that partitioning.
-    """
-    w = Window.partitionBy(*keys)
-    latest = lines.withColumn("_max", F.max(order_col).over(w))
-    return latest.where(F.col(order_col) == F.col("_max")).drop("_max").distinct()
+    """Per key, the line(s) with the greatest ``order_col``; exact repeats once."""
+    return keep_newest(lines, keys, order_col)
 
 
 def select_lines(projection: DataFrame, providers: Sequence[str] | None = None,
@@ -228,6 +222,25 @@ def build_market_mean(draft_market: DataFrame, value: str, season: int = DEFAULT
                         .agg(F.avg(value).alias(value), F.count(value).alias("sites")))
 
 
+def build_draft_value_gaps(vor: DataFrame, adp: DataFrame, avg_type: str = "weighted") -> DataFrame:
+    """Rank by value over replacement against the rank at which the draft market takes a player.
+
+    Only players with both take part; values equal to six decimals share a rank.
+    """
+    both = pin(vor.where(F.col("avg_type") == avg_type).join(adp.where("adp is not null"), "player").select(
+        "player", "pos", "points_vor", "adp", (-F.round("points_vor", 6)).alias("_value"), F.round("adp", 6).alias("_market")))
+
+    def ranks(by: str, name: str) -> DataFrame:
+        placed = ordered_index(both.select(by, "player"), [], [F.col(by).asc_nulls_last(), F.col("player").asc()], name)
+        return placed.groupBy(by).agg(F.min(name).alias(name))
+    out = both
+    for by, name in (("_value", "value_rank"), ("_market", "market_rank")):
+        rank = ranks(by, name).withColumnRenamed(by, "_by")
+        out = out.join(rank, out[by].eqNullSafe(rank["_by"])).drop("_by")
+    return out.select("player", "pos", "points_vor", "adp", "value_rank", "market_rank",
+                      (F.col("market_rank") - F.col("value_rank")).alias("gap"))
+
+
 def build_player_info(lines: DataFrame, player: DataFrame, season: int = DEFAULT_SEASON) -> DataFrame:
     """Name, height, weight and age of each projected player (NULL when unknown)."""
     projected = lines.groupBy("player").agg(F.min("pos").alias("pos"))
@@ -246,9 +259,9 @@ def build_draft_board(projection, scoring_rule, expert_rank, draft_market, playe
     for one combination type, ordered by value over replacement (highest first)."""
     lines = current_lines(projection, season=season)
     scored = scored_lines(lines, load_rules(scoring_rule), load_brackets(scoring_rule))
-    consensus = build_consensus(scored, weights)
+    consensus = pin(build_consensus(scored, weights))  # read by four branches
     vor = build_value_over_replacement(consensus, ranks).where(F.col("avg_type") == avg_type)
-    ecr = build_expert_consensus_rank(expert_rank, season)
+    ecr = pin(build_expert_consensus_rank(expert_rank, season))
     risk = build_projection_risk(consensus, ecr).where(F.col("avg_type") == avg_type)
     chosen = consensus.where(F.col("avg_type") == avg_type)
     board = (chosen.join(vor.select("player", "points_vor"), "player", "left")
@@ -258,7 +271,7 @@ def build_draft_board(projection, scoring_rule, expert_rank, draft_market, playe
                          "player", "left")
                    .join(build_market_mean(draft_market, "aav", season).select("player", "aav"),
                          "player", "left")
-                   .join(build_player_info(lines, player, season)
+                   .join(build_player_info(chosen, player, season)
                          .select("player", "pname", "age"), "player", "left"))
     # board_rank: 1 for the highest value over replacement, ties by player id; the
     # ordered index range-partitions instead of numbering all rows in one task
@@ -310,9 +323,8 @@ def expert_consensus_rank(spark: SparkSession, folder: str, season: int = DEFAUL
 
 def projection_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Risk score per player and combination type."""
-    return build_projection_risk(_consensus(spark, folder),
-                                 build_expert_consensus_rank(
-                                     read_table(spark, folder, "expert_rank")))
+    experts = build_expert_consensus_rank(read_table(spark, folder, "expert_rank"))
+    return build_projection_risk(pin(_consensus(spark, folder)), pin(experts))
 
 
 def average_draft_position(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON) -> DataFrame:
@@ -325,6 +337,11 @@ def average_auction_value(spark: SparkSession, folder: str, season: int = DEFAUL
     return build_market_mean(read_table(spark, folder, "draft_market"), "aav", season)
 
 
+def draft_value_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Bargains and overpriced players of the coming draft."""
+    return build_draft_value_gaps(value_over_replacement(spark, folder), average_draft_position(spark, folder))
+
+
 def projection_player_info(spark: SparkSession, folder: str) -> DataFrame:
     """Name, body measures and age of each projected player."""
     return build_player_info(_lines(spark, folder), read_table(spark, folder, "player"))
@@ -459,6 +476,14 @@ FROM draft_market WHERE season = {DEFAULT_SEASON} GROUP BY player"""
 AVERAGE_AUCTION_VALUE_SQL = f"""SELECT player, avg(aav) AS aav, count(aav) AS sites
 FROM draft_market WHERE season = {DEFAULT_SEASON} GROUP BY player"""
 
+DRAFT_VALUE_GAPS_SQL = f"""WITH vor AS ({VALUE_OVER_REPLACEMENT_SQL}), market AS ({AVERAGE_DRAFT_POSITION_SQL}),
+placed AS (
+  SELECT v.player, v.pos, v.points_vor, m.adp,
+    rank() OVER (ORDER BY round(v.points_vor, 6) DESC NULLS LAST) AS value_rank,
+    rank() OVER (ORDER BY round(m.adp, 6)) AS market_rank
+  FROM vor v JOIN market m ON m.player = v.player WHERE v.avg_type = 'weighted' AND m.adp IS NOT NULL)
+SELECT *, market_rank - value_rank AS gap FROM placed"""
+
 PROJECTION_PLAYER_INFO_SQL = f"""WITH {_PROJECTION_CTE_SQL},
 projected AS (SELECT player, min(pos) AS pos FROM lines GROUP BY player)
 SELECT q.player, q.pos, trim(p.pname) AS pname, p.height, p.weight,

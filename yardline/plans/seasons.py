@@ -75,15 +75,8 @@ def build_sacks_by_season(sack: DataFrame, play: DataFrame, game: DataFrame) ->
     Each regular-season game without any sack contributes one filler row with
     a NULL quarterback, so the NULL group counts sack-free games.
     """
-    games = regular_season_games(game)
-    sacks = (sack.select("pid", "qb", "ydsl")
-                 .join(play.select("pid", "gid"), "pid")
-                 .join(games, "gid"))
-    sacked_games = sacks.select("gid").distinct()
-    filler = (games.join(sacked_games, "gid", "left_anti")
-                   .select("seas", F.lit(None).cast("string").alias("qb"),
-                           F.lit(None).cast("int").alias("ydsl")))
-    rows = sacks.select("seas", "qb", "ydsl").unionByName(filler)
+    sacks = sack.select("pid", "qb", "ydsl").join(play.select("pid", "gid"), "pid")
+    rows = regular_season_games(game).join(sacks, "gid", "left")
     return rows.groupBy("seas", "qb").agg(
         strict_sum("ydsl").cast("long").alias("total_ydsl"),
         F.count(F.lit(1)).alias("total_sacks"))
