@@ -80,6 +80,19 @@ def test_fingerprints_estimate_similarity():
     assert minhash.fingerprint(None) == minhash.fingerprint(" \n") != minhash.fingerprint("a")
 
 
+def test_alike_texts_inside_a_crowded_band_meet(spark):
+    marks = np.random.default_rng(3).integers(0, 1 << 16, (300, minhash.HASHES)).astype("<u2")
+    marks[:, :minhash.BAND] = 7  # all agree in the first band
+    marks[201] = marks[100]
+    marks[201, minhash.BAND::minhash.BAND] += 1  # alike, but equal in no other band
+    marked = spark.createDataFrame([(i, m.tobytes()) for i, m in enumerate(marks)], "id long, mark binary")
+    ends = {tuple(r) for r in minhash.candidate_pairs(marked).collect()}
+    assert (201, 100) not in ends and len(ends) == 2 * 298 + 1
+    apart, joined = (spark.createDataFrame(rows, "node long, component long") for rows in ([], [(100, 100), (201, 100)]))
+    assert [tuple(r) for r in minhash.pairs_between_groups(marked, apart).collect()] == [(201, 100)]
+    assert minhash.pairs_between_groups(marked, joined).isEmpty()
+
+
 def test_near_copies(spark, odd_documents, no_documents):
     words = [f"w{i}" for i in range(300)]
     texts = [" ".join(words), " ".join(words[:299] + ["x"]), " ".join(reversed(words)), " ".join(words), "other words"]

@@ -6,9 +6,11 @@ share of equal values in two fingerprints estimates the Jaccard similarity of th
 sets.
 
 Near copies are found by bands: texts that agree in all values of a band are
-candidates.  Copies of one text are first reduced to one representative.  Each
-representative is then compared with the first and the last of every band it is in,
-never with all of them, and the Jaccard similarity of the real shingle sets decides.
+candidates, and the Jaccard similarity of their real shingle sets decides.  Copies of
+one text are first reduced to one representative.  Each representative is then compared
+with the first and the last of every band it is in, which joins most groups.  Where a
+band still holds several groups, the fingerprints of its members are compared in blocks,
+and pairs from different groups that look alike are verified too, so no link is lost.
 
 Defined cases: NULL counts as empty; a text of fewer than five words is one shingle,
 and all texts without words are alike; equal texts have equal fingerprints; repeated
@@ -32,6 +34,8 @@ from yardline.session import pin
 SHINGLE_WORDS = 5
 HASHES, BAND = 64, 4  # values in a fingerprint and in one of its bands
 SIMILAR = 0.8
+PLAUSIBLE = 0.6  # share of equal values from which a pair is verified; similar texts have 0.8 +- 0.05 or more
+BLOCK = 128  # fingerprints of a band that are compared with as many others at once
 AT_ONCE = 512  # shingles hashed together, so that the values stay in the processor's cache
 BROADCAST_IDS = 1_000_000  # longer lists of candidates are joined by a shuffle
 FACTORS, SHIFTS = np.random.default_rng(5).integers(0, 1 << 63, (2, HASHES, 1), np.uint64) * 2 + 1
@@ -70,32 +74,63 @@ def jaccard(one: str | None, other: str | None) -> float:
     return shared / (len(a) + len(b) - shared) if len(a) + len(b) else 1.0
 
 
-def candidate_pairs(marked: DataFrame) -> DataFrame:
-    """``a, b``: ids in ``marked`` (id, mark) that agree in a band, each with its first and last."""
+def in_bands(marked: DataFrame) -> DataFrame:
+    """``marked`` (id, mark and others) once for each band of the fingerprint, without the mark."""
     width = 2 * BAND
     bands = F.transform(F.sequence(F.lit(0), F.lit(HASHES // BAND - 1)), lambda i: F.xxhash64(
         i, F.substring("mark", i * width + 1, F.lit(width))))
-    banded = marked.select("id", F.explode(bands).alias("band"))
+    return marked.withColumn("band", F.explode(bands)).drop("mark")
+
+
+def candidate_pairs(marked: DataFrame) -> DataFrame:
+    """``a, b``: ids in ``marked`` (id, mark) that agree in a band, each with its first and last."""
+    banded = in_bands(marked.select("id", "mark"))
     ends = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     met = banded.join(ends, "band").select("id", F.explode(F.array("first", "last")).alias("end"))
     return met.where("id <> end").select(F.greatest("id", "end").alias("a"), F.least("id", "end").alias("b")).distinct()
 
 
-def near_copies(documents: DataFrame) -> DataFrame:
-    """``id, group_id`` for documents (doc_id, text) that have copies or near copies.
+def alike(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    """Ids of two blocks whose fingerprints look alike though their groups differ."""
+    for batch in batches:
+        found = []
+        for ids, groups, marks, other_ids, other_groups, other_marks in zip(*batch):
+            one, other = (np.frombuffer(b"".join(m), "<u2").reshape(-1, HASHES) for m in (marks, other_marks))
+            near = (one[:, None] == other).mean(2) >= PLAUSIBLE
+            i, j = np.nonzero(near & (np.asarray(groups)[:, None] != np.asarray(other_groups)))
+            found.append((np.asarray(ids)[i], np.asarray(other_ids)[j]))
+        yield pd.DataFrame(found, columns=["a", "b"])
 
-    Groups are linked by a Jaccard similarity of at least ``SIMILAR`` and named by
-    their smallest id.  Rows with a NULL id take no part.
+
+def pairs_between_groups(marked: DataFrame, groups: DataFrame) -> DataFrame:
+    """``a, b``: ids that agree in a band and look alike, but are in different ``groups`` (node, component).
+
+    Bands of up to three texts are left out: there everyone has met the first and the last.
     """
-    known = documents.where("doc_id is not null")
-    marked = pin(known.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"),
-                              for_each(fingerprint, "text", "binary").alias("mark")))
-    texts = pin(marked.groupBy("content", "mark").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    pairs = pin(candidate_pairs(texts))
+    named = marked.select("id", "mark").join(groups.withColumnRenamed("node", "id"), "id", "left") \
+                  .withColumn("component", F.coalesce("component", "id"))
+    banded = in_bands(named)
+    mixed = banded.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"),
+                                       F.max("component").alias("high")).where("size > 3 and low < high")
+    members = (banded.join(mixed.select("band", F.ceil(F.col("size") / BLOCK).alias("blocks")), "band")
+                     .withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).join(marked.select("id", "mark"), "id"))
+    blocks = pin(members.groupBy("band", "block").agg(
+        F.collect_list(F.struct("id", "component", "mark")).alias("m"),
+        F.min("component").alias("low"), F.max("component").alias("high")))
+    one, other = blocks.alias("one"), blocks.alias("other")
+    met = one.join(other, F.expr("one.band = other.band and one.block <= other.block and "
+                                 "least(one.low, other.low) < greatest(one.high, other.high)"))
+    sides = [f"{side}.m.{field}" for side in ("one", "other") for field in ("id", "component", "mark")]
+    pairs = met.select(F.pandas_udf(alike, "a array<long>, b array<long>")(*sides).alias("p")).select("p.*").select(F.inline(F.arrays_zip("a", "b")))
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose ``texts`` (id, text) have a Jaccard similarity of at least ``SIMILAR``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    read = known.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    read = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
     @F.pandas_udf("double")
     def similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -104,7 +139,23 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
     met = pairs.join(read.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a") \
                .join(read.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    groups = connected_components(met.where(similarity("text_a", "text_b") >= SIMILAR).select("a", "b"))
+    return met.where(similarity("text_a", "text_b") >= SIMILAR).select("a", "b")
+
+
+def near_copies(documents: DataFrame) -> DataFrame:
+    """``id, group_id`` for documents (doc_id, text) that have copies or near copies.
+
+    Groups are linked by a Jaccard similarity of at least ``SIMILAR`` and named by
+    their smallest id.  Rows with a NULL id take no part.
+    """
+    known = documents.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
+    marked = pin(known.select("id", F.xxhash64("text").alias("content"), for_each(fingerprint, "text", "binary").alias("mark")))
+    texts = pin(marked.groupBy("content", "mark").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    links = pin(similar_pairs(known, pin(candidate_pairs(texts))))
+    groups = connected_components(links)
+    more = pin(pairs_between_groups(texts, groups))
+    if not more.isEmpty():
+        groups = connected_components(links.union(similar_pairs(known, more)))
     named = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").where(
         "component is not null or copies > 1")
     return marked.join(named.select("content", "mark", F.coalesce("component", "id").alias("group_id")),
