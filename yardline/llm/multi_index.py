@@ -6,8 +6,8 @@ in the order of summed distance, taken from a heap, until they hold a given shar
 all vectors, and the vectors in those cells are compared exactly.
 
 Centroids are fitted on at most ``SAMPLE`` vectors; all vectors are indexed.  Cells
-are worked on one by one, large ones in parts, so no task holds more than ``PART``
-vectors of the index at once.  Of identical vectors only the ``k + 1`` with the
+are worked on one by one, large ones in parts and the queries in blocks, so no task holds
+many more than ``PART`` vectors of the index and as many queries at once.  Of identical vectors only the ``k + 1`` with the
 smallest ids can be among the ``k`` nearest of any query, and only they are indexed.
 
 ``share`` trades work for recall.  Data without clusters need a high one: for 64
@@ -112,6 +112,22 @@ def _add_list(table: DataFrame, name: str, kind: str, function: Callable) -> Dat
     return table.mapInArrow(add, f"id long, vector array<double>, {name} {kind}")
 
 
+def deal(indexed: DataFrame, routed: DataFrame, sizes: dict[int, int], queries: int,
+         most: int = PART) -> tuple[DataFrame, DataFrame]:
+    """``indexed`` (id, vector, cell) and ``routed`` queries (id, vector, cells) with the keys
+    ``cell, part, block``: every part of a cell, of about ``most`` vectors, meets every block of
+    about as many queries once."""
+    blocks = max(-(-queries // most), 1)
+    split = F.create_map(*[F.lit(x).cast("long") for cell, size in sizes.items() for x in (cell, -(-size // most))])
+    parts = F.element_at(split, F.col("cell"))
+    held = indexed.withColumn("part", F.pmod(F.xxhash64("id"), parts)) \
+                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = routed.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
+                          F.explode("cells").alias("cell")) \
+                  .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return held, asked
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, count: int = CENTROIDS,
             share: float = SHARE, least: int = LEAST) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` nearest ``vectors`` found for each of
@@ -127,13 +143,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, count: int = CEN
                             .select("id", "vector"), "cell", "long", index.cells))
     index.sizes = {r["cell"]: r["count"] for r in indexed.groupBy("cell").count().collect()}  # count ** 2 rows at most
     enough = max(share * sum(index.sizes.values()), least)
-    parts = {cell: -(-size // PART) for cell, size in index.sizes.items()}
 
     routed = _add_list(queries, "cells", "array<long>", lambda m: [index.visit(v, enough) for v in m])
-    split = F.create_map(*[F.lit(x).cast("long") for pair in parts.items() for x in pair])
-    every = F.sequence(F.lit(0).cast("long"), F.element_at(split, F.col("cell")) - 1)
-    asked = routed.select("id", "vector", F.explode("cells").alias("cell")).withColumn("part", F.explode(every))
-    held = indexed.withColumn("part", F.pmod(F.xxhash64("id"), F.element_at(split, F.col("cell"))))
+    held, asked = deal(indexed, routed, index.sizes, queries.count())
 
     def compare(ours: pa.Table, theirs: pa.Table) -> pa.Table:
         found = []
@@ -147,7 +159,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, count: int = CEN
         return pa.table({name: pa.array([f[n] for f in found], kind) for n, (name, kind) in enumerate(
             (("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())))})
 
-    keys = ["cell", "part"]
+    keys = ["cell", "part", "block"]
     found = held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(compare, result)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
