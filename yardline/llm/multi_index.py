@@ -11,7 +11,8 @@ many more than ``PART`` vectors of the index and as many queries at once.  Of id
 smallest ids can be among the ``k`` nearest of any query, and only they are indexed.
 
 ``share`` trades work for recall.  Data without clusters need a high one: for 64
-independent dimensions 0.65 finds more than nine in ten of the true neighbours.
+independent dimensions 0.65 finds more than nine in ten of the true neighbours, and
+0.95 all but a few in a thousand.  The share is the same for tables of every size.
 
 Defined cases: vectors that are NULL or zero, hold NULL or non-finite values, or
 have another length than most take no part, nor do NULL ids; repeated rows count
@@ -34,7 +35,7 @@ from yardline.sources.tables import read_table
 
 SAMPLE = 20_000
 CENTROIDS = 16  # of each half
-SHARE, LEAST = 0.65, 2_000  # visited share of all vectors, and their least number
+SHARE = 0.95  # visited share of all vectors
 PART = 20_000
 QUERY_EVERY = 50
 
@@ -129,7 +130,7 @@ def deal(indexed: DataFrame, routed: DataFrame, sizes: dict[int, int], queries:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, count: int = CENTROIDS,
-            share: float = SHARE, least: int = LEAST) -> DataFrame:
+            share: float = SHARE) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` nearest ``vectors`` found for each of
     ``queries`` (both id, vector), the query's own id left out."""
     result = "query_id long, vec_id long, score double"
@@ -142,7 +143,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, count: int = CEN
     indexed = pin(_add_list(vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
                             .select("id", "vector"), "cell", "long", index.cells))
     index.sizes = {r["cell"]: r["count"] for r in indexed.groupBy("cell").count().collect()}  # count ** 2 rows at most
-    enough = max(share * sum(index.sizes.values()), least)
+    enough = max(share * sum(index.sizes.values()), k + 1)
 
     routed = _add_list(queries, "cells", "array<long>", lambda m: [index.visit(v, enough) for v in m])
     held, asked = deal(indexed, routed, index.sizes, queries.count())
