@@ -6,9 +6,10 @@ in the order of summed distance, taken from a heap, until they hold a given shar
 all vectors, and the vectors in those cells are compared exactly.
 
 Centroids are fitted on at most ``SAMPLE`` vectors; all vectors are indexed.  Cells
-are worked on one by one, large ones in parts and the queries in blocks, so no task holds
-many more than ``PART`` vectors of the index and as many queries at once.  Of identical vectors only the ``k + 1`` with the
-smallest ids can be among the ``k`` nearest of any query, and only they are indexed.
+are worked on one by one, large ones in parts and the queries in blocks, so no task
+holds many more than ``PART`` vectors of the index and as many queries at once.  Of
+identical vectors only the ``k + 1`` with the smallest ids can be among the ``k``
+nearest of any query, and only they are indexed.
 
 ``share`` trades work for recall.  Data without clusters need a high one: for 64
 independent dimensions 0.65 finds more than nine in ten of the true neighbours, and
