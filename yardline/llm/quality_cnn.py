@@ -35,9 +35,9 @@ THRESHOLD = 0.3
 
 
 def encode(text: str | None) -> np.ndarray:
-    """Bytes of a text, at least one reading long."""
+    """Bytes of a text, filled up with zero bytes to whole readings, at least one."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    return data if len(data) >= SPAN else np.concatenate([data, np.zeros(SPAN - len(data), np.uint8)])
+    return np.concatenate([data, np.zeros(max(SPAN - len(data), -len(data) % STEP), np.uint8)])
 
 
 class ByteNetwork:
