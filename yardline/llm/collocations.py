@@ -191,24 +191,35 @@ class PhraseTrie:
         self._place(np.concatenate(parents), np.concatenate(words), leaves)
 
     def _place(self, parents: np.ndarray, words: np.ndarray, leaves: np.ndarray) -> None:
-        """Give every node a place: nodes with many children first, each at a free spot found at random."""
-        room = 2 * len(parents) + 64
+        """Give every node a place.
+
+        Nodes with many children choose first.  All nodes of a round try a spot at random;
+        those whose children would meet taken places try again.  Only children go to what is left.
+        """
+        order = np.argsort(parents, kind="stable")
+        inner, starts, counts = np.unique(parents[order], return_index=True, return_counts=True)
+        room = len(parents) + 3 * int(counts[counts > 1].sum()) + 64
         size = room + len(self.words) + 1
         taken = np.zeros(size, bool)
         taken[0] = True
         bases, places = np.zeros(len(parents) + 1, np.int64), np.zeros(len(parents) + 1, np.int64)
-        order = np.argsort(parents, kind="stable")
-        inner, starts, counts = np.unique(parents[order], return_index=True, return_counts=True)
         rng = np.random.default_rng(1)
-        for k in np.argsort(-counts, kind="stable")[:np.count_nonzero(counts > 1)]:
-            children = order[starts[k]:starts[k] + counts[k]]
-            while True:
-                base = int(rng.integers(1, room))
-                spots = base + words[children]
-                if not taken[spots].any():
-                    break
-            taken[spots] = True
-            bases[inner[k]], places[children + 1] = base, spots
+        magnitude = np.frexp(counts)[1]
+        for many in np.unique(magnitude[counts > 1])[::-1]:
+            rest = np.nonzero((magnitude == many) & (counts > 1))[0]
+            while len(rest):
+                owner = np.repeat(np.arange(len(rest)), counts[rest])
+                within = np.arange(len(owner)) - np.repeat(np.cumsum(counts[rest]) - counts[rest], counts[rest])
+                children = order[starts[rest][owner] + within]
+                base = rng.integers(1, room, len(rest))
+                spots = base[owner] + words[children]
+                first = np.zeros(len(spots), bool)
+                first[np.unique(spots, return_index=True)[1]] = True
+                settled = np.bincount(owner[taken[spots] | ~first], minlength=len(rest)) == 0
+                bases[inner[rest[settled]]] = base[settled]
+                places[children[settled[owner]] + 1] = spots[settled[owner]]
+                taken[spots[settled[owner]]] = True
+                rest = rest[~settled]
         single = counts == 1
         children = order[starts[single]]
         spots = np.nonzero(~taken)[0][:len(children)]
