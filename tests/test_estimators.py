@@ -313,34 +313,29 @@ def test_beta_binomial_memory_does_not_follow_the_largest_count(spark):
         assert beta_binomial_loglik(row["alpha"] * da, row["beta"] * db, xs, ns) <= best + 1e-6
 
 
-def sds_and_correlations(u, w):
-    """Raw effect sds and correlations from log sds and unconstrained correlations."""
-    q = len(w)
+def sds_and_correlations(u, q):
+    """Effect sds and correlations from log sds and unconstrained correlations."""
     partial = iter(np.tanh(u[q:]))
     chol = np.eye(q)
     for i in range(1, q):
         for j in range(i):
             chol[i, j] = next(partial) * math.sqrt(1 - (chol[i, :j] ** 2).sum())
         chol[i, i] = math.sqrt(1 - (chol[i, :i] ** 2).sum())
-    half = w @ (np.exp(u[:q])[:, None] * chol)
-    cov = half @ half.T
-    sds = np.sqrt(np.diag(cov))
-    return np.concatenate([sds, (cov / np.outer(sds, sds))[np.tril_indices(q, -1)]]), cov
+    half = np.exp(u[:q])[:, None] * chol
+    return np.concatenate([np.exp(u[:q]), (chol @ chol.T)[np.tril_indices(q, -1)]]), half @ half.T
 
 
-def numeric_log_volume(u, w, h=1e-5):
+def numeric_log_volume(u, q, h=1e-5):
     steps = h * np.eye(len(u))
-    columns = [(sds_and_correlations(u + e, w)[0] - sds_and_correlations(u - e, w)[0]) / (2 * h) for e in steps]
+    columns = [(sds_and_correlations(u + e, q)[0] - sds_and_correlations(u - e, q)[0]) / (2 * h) for e in steps]
     return np.linalg.slogdet(np.array(columns))[1]
 
 
 def test_volume_of_sds_and_correlations_matches_numeric_derivative():
     rng = np.random.default_rng(8)
     for q in (1, 2, 3, 4):
-        w = np.eye(q)
-        w[0, 1:], w[range(1, q), range(1, q)] = rng.normal(size=q - 1), rng.uniform(0.5, 2, q - 1)
         points = rng.normal(scale=0.7, size=(4, q + q * (q - 1) // 2))
-        apart = [log_volume(u, w) - numeric_log_volume(u, w) for u in points]
+        apart = [log_volume(u, q) - numeric_log_volume(u, q) for u in points]
         np.testing.assert_allclose(apart, apart[0], atol=1e-6)  # equal up to a constant
 
 
@@ -356,21 +351,21 @@ def test_three_effect_fit_is_a_mode_of_the_dense_posterior(spark):
                                  "g string, y double, x array<double>, z array<double>")
     fit = fit_mixed(rows, ["t", "t2"], ["t", "t2"])
     assert fit.converged
-    priors, w = MixedPriors(), fit.scaling["w"]
+    priors = MixedPriors()
     own = np.column_stack([np.ones(len(t)), z])
     centred = np.column_stack([np.ones(len(t)), z - z.mean(0)])
     prior_cov = np.diag([priors.intercept_sd ** 2, priors.slope_sd ** 2, priors.slope_sd ** 2])
 
     def log_posterior(u):
-        sigma, (raw, cov) = math.exp(u[0]), sds_and_correlations(u[1:], w)
+        sigma, (raw, cov) = math.exp(u[0]), sds_and_correlations(u[1:], 3)
         v = (g[:, None] == g) * (own @ cov @ own.T) + centred @ prior_cov @ centred.T + sigma ** 2 * np.eye(len(y))
         fitted = -0.5 * (np.linalg.slogdet(v)[1] + y @ np.linalg.solve(v, y))
         corr = cov / np.outer(raw[:3], raw[:3])
         return (fitted - 2 * math.log1p((sigma / max(2.5, y.std(ddof=1))) ** 2 / 3) + u[0]
                 - np.log1p((raw[:3] / priors.sd_scale) ** 2).sum()
-                + (priors.lkj_eta - 1) * np.linalg.slogdet(corr)[1] + numeric_log_volume(u[1:], w))
+                + (priors.lkj_eta - 1) * np.linalg.slogdet(corr)[1] + numeric_log_volume(u[1:], 3))
 
-    half = fit.sigma * fit.lchol
+    half = np.linalg.cholesky(fit.effect_cov)
     sds = np.sqrt((half ** 2).sum(1))
     chol = half / sds[:, None]
     partial = [chol[i, j] / math.sqrt(1 - (chol[i, :j] ** 2).sum()) for i in range(3) for j in range(i)]
@@ -379,6 +374,19 @@ def test_three_effect_fit_is_a_mode_of_the_dense_posterior(spark):
     np.testing.assert_allclose(slopes, 0, atol=0.02)
 
 
+def test_age_curve_converges_on_ages_and_their_squares(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for player in range(60):  # made-up careers between 21 and 40
+        own, first = rng.normal(0, [0.6, 0.02]), int(rng.integers(21, 30))
+        rows += [(str(player), float(-4 + own[0] + (0.7 + own[1]) * a - 0.012 * a * a + rng.normal(0, 0.7)), [float(a), float(a * a)])
+                 for a in range(first, first + int(rng.integers(2, 12)))]
+    df = spark.createDataFrame([(g, y, x, x) for g, y, x in rows], "g string, y double, x array<double>, z array<double>")
+    fit = fit_mixed(df, ["age", "age2"], ["age", "age2"])
+    assert fit.converged and fit.sigma == pytest.approx(0.7, abs=0.1)
+    assert fit.beta[1] / (-2 * fit.beta[2]) == pytest.approx(0.7 / 0.024, abs=2)  # age at the top of the curve
+
+
 def test_highest_of_two_modes_is_kept():
     def values(points):
         return np.array([np.log(np.exp(-(u[0] + 3) ** 2) + 5 * np.exp(-(u[0] - 3) ** 2)) for u in points])

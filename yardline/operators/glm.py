@@ -10,26 +10,17 @@ depend on executors that may be lost.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardline.operators.logit_posterior import softplus
 from yardline.session import ensure_checkpoint_dir
 
 
-def _features(width: int, intercept: bool) -> list[Column]:
-    cols = [F.lit(1.0)] if intercept else []
-    return cols + [F.col("x")[i].cast("double") for i in range(width)]
-
-
-def _linear(beta: np.ndarray, feats: list[Column]) -> Column:
-    expr = F.lit(0.0)
-    for b, f in zip(beta, feats):
-        expr = expr + F.lit(float(b)) * f
-    return expr
-
-
 def collapse_rows(df: DataFrame, x_col: str = "x", y_col: str = "y") -> DataFrame:
     """Distinct covariate rows with their multiplicity ``m`` and ``sy`` = sum of y."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -50,33 +41,27 @@ def fit_logistic_map(design: DataFrame, width: int, prior_sd: float = 5.0,
     """
     rows = collapse_rows(design)
     k = width + 1
-    feats = _features(width, True)
     prec = 1.0 / (prior_sd * prior_sd)
 
     def evaluate(beta):
-        eta = _linear(beta, feats)
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))
-        # the linear predictor, weight and residual are projected once per row,
-        # so the many sums below refer to columns instead of repeating them
-        scored = rows.select(*[f.alias(f"_f{i}") for i, f in enumerate(feats)], "m", "sy",
-                             eta.alias("_eta")).select(
-            "*", (F.col("m") * p * (F.lit(1.0) - p)).alias("_w"),
-            (F.col("sy") - F.col("m") * p).alias("_r"))
-        f = [F.col(f"_f{i}") for i in range(k)]
-        aggs = [F.sum(F.col("sy") * F.col("_eta") - F.col("m") * softplus(F.col("_eta")))
-                .alias("ll")]
-        aggs += [F.sum(F.col("_r") * f[i]).alias(f"g{i}") for i in range(k)]
-        aggs += [F.sum(F.col("_w") * f[i] * f[j]).alias(f"h{i}_{j}")
-                 for i in range(k) for j in range(i, k)]
-        row = scored.agg(*aggs).first()
-        grad = np.array([row[f"g{i}"] for i in range(k)]) - prec * beta
-        hess = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                hess[i, j] = hess[j, i] = row[f"h{i}_{j}"]
-        hess += prec * np.eye(k)
-        obj = row["ll"] - 0.5 * prec * float(beta @ beta)
-        return obj, grad, hess
+        """Log-posterior, gradient and negative Hessian at ``beta``."""
+        def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if len(batch):
+                    m, sy = batch["m"].to_numpy(), batch["sy"].to_numpy()
+                    x = np.column_stack([np.ones(len(batch)), np.stack(batch["x"]).astype(float)])
+                    eta = x @ beta
+                    p = np.exp(-np.logaddexp(0.0, -eta))
+                    ll = sy @ eta - m @ np.logaddexp(0.0, eta)
+                    hess = x.T @ (x * (m * p * (1.0 - p))[:, None])
+                    yield pd.DataFrame({"v": [np.concatenate([[ll], x.T @ (sy - m * p), hess.ravel()])]})
+
+        # the plan is the same in every step, so its code is generated once
+        parts = rows.mapInPandas(sums, "v array<double>")
+        row = parts.agg(*[F.sum(F.col("v")[i]) for i in range(1 + k + k * k)]).first()
+        total = np.array([v or 0.0 for v in row])
+        return (total[0] - 0.5 * prec * float(beta @ beta), total[1:1 + k] - prec * beta,
+                total[1 + k:].reshape(k, k) + prec * np.eye(k))
 
     beta = np.zeros(k)
     obj, grad, hess = evaluate(beta)
@@ -97,44 +82,75 @@ def fit_logistic_map(design: DataFrame, width: int, prior_sd: float = 5.0,
     return beta, np.linalg.inv(hess), it, converged
 
 
-def fit_ols(df: DataFrame, width: int, x_col: str = "x", y_col: str = "y"):
+def quadratic_form(x: list[Column], matrix: np.ndarray) -> Column:
+    """x M x' for a symmetric parameter-sized matrix, as a column expression."""
+    total = F.lit(0.0)
+    for i, one in enumerate(x):
+        for j in range(i, len(x)):
+            total = total + F.lit(float(matrix[i, j]) * (1.0 if i == j else 2.0)) * one * x[j]
+    return total
+
+
+def linear_form(x: list[Column], weights: np.ndarray) -> Column:
+    """x . w as a column expression."""
+    total = F.lit(0.0)
+    for one, weight in zip(x, weights):
+        total = total + F.lit(float(weight)) * one
+    return total
+
+
+@dataclass
+class LeastSquares:
+    """A least-squares fit, kept around the means so that large covariates cost no precision."""
+    n: int
+    mean_x: np.ndarray
+    mean_y: float
+    slopes: np.ndarray
+    inverse: np.ndarray    # of the cross-products of the centred covariates
+    variance: float        # of the residuals; NaN without degrees of freedom
+
+    def coefficients(self) -> np.ndarray:
+        """Intercept and slopes."""
+        return np.concatenate([[self.mean_y - float(self.slopes @ self.mean_x)], self.slopes])
+
+    def covariance(self) -> np.ndarray:
+        """Covariance of intercept and slopes."""
+        cross = -self.inverse @ self.mean_x
+        corner = 1.0 / self.n - float(self.mean_x @ cross)
+        return self.variance * np.block([[np.array([[corner]]), cross[None, :]], [cross[:, None], self.inverse]])
+
+    def predict(self, x: list[Column]) -> tuple[Column, Column]:
+        """Fitted value at covariates ``x``, and the standard error of a new observation there."""
+        away = [one - F.lit(float(m)) for one, m in zip(x, self.mean_x)]
+        spread = F.lit(1.0 + 1.0 / self.n) + quadratic_form(away, self.inverse)
+        return F.lit(self.mean_y) + linear_form(away, self.slopes), F.sqrt(F.lit(self.variance) * spread)
+
+
+def fit_least_squares(df: DataFrame, width: int, x_col: str = "x", y_col: str = "y") -> LeastSquares:
     """Ordinary least squares of y on an intercept and ``width`` covariates.
 
-    Two aggregations: means, then cross-products of centred covariates, so
-    large raw values (a calendar year) do not cost precision.  A third pass
-    adds the residual sum of squares.  Returns (beta, std_errors, n).
+    Three aggregations: means, cross-products of centred covariates (so large raw
+    values, such as a calendar year, do not cost precision), and the residual sum of
+    squares.
     """
     feats = [F.col(x_col)[i].cast("double") for i in range(width)]
     y = F.col(y_col).cast("double")
     first = df.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"),
                    *[F.avg(f).alias(f"m{i}") for i, f in enumerate(feats)]).first()
-    n = int(first["n"])
+    n, my = int(first["n"]), float(first["my"])
     mx = np.array([first[f"m{i}"] for i in range(width)], dtype=float)
-    my = float(first["my"])
-    cx = [f - F.lit(float(m)) for f, m in zip(feats, mx)]
-    cy = y - F.lit(my)
-    aggs = [F.sum(cx[i] * cx[j]).alias(f"a{i}_{j}") for i in range(width)
-            for j in range(i, width)]
-    aggs += [F.sum(cx[i] * cy).alias(f"b{i}") for i in range(width)]
-    row = df.agg(*aggs).first()
-    xtx = np.zeros((width, width))
-    for i in range(width):
-        for j in range(i, width):
-            xtx[i, j] = xtx[j, i] = row[f"a{i}_{j}"]
-    xty = np.array([row[f"b{i}"] for i in range(width)])
-    slopes = np.linalg.solve(xtx, xty)
-    intercept = my - float(slopes @ mx)
-    beta = np.concatenate([[intercept], slopes])
-    fitted = F.lit(float(intercept))
-    for b, f in zip(slopes, feats):
-        fitted = fitted + F.lit(float(b)) * f
-    rss = df.agg(F.sum((y - fitted) * (y - fitted)).alias("rss")).first()["rss"]
-    dof = n - (width + 1)
-    s2 = rss / dof if dof > 0 else float("nan")
-    inv = np.linalg.inv(xtx)
-    # covariance of (intercept, slopes) from the centred fit
-    cov = np.zeros((width + 1, width + 1))
-    cov[1:, 1:] = s2 * inv
-    cov[0, 1:] = cov[1:, 0] = -s2 * inv @ mx
-    cov[0, 0] = s2 / n + s2 * float(mx @ inv @ mx)
-    return beta, np.sqrt(np.diag(cov)), n
+    cx, cy = [f - F.lit(float(m)) for f, m in zip(feats, mx)], y - F.lit(my)
+    row = df.agg(*[F.sum(cx[i] * cx[j]).alias(f"a{i}_{j}") for i in range(width) for j in range(i, width)],
+                 *[F.sum(cx[i] * cy).alias(f"b{i}") for i in range(width)]).first()
+    xtx = np.array([[row[f"a{min(i, j)}_{max(i, j)}"] for j in range(width)] for i in range(width)])
+    slopes = np.linalg.solve(xtx, np.array([row[f"b{i}"] for i in range(width)]))
+    residual = cy - linear_form(cx, slopes)
+    rss = df.agg(F.sum(residual * residual)).first()[0]
+    spare = n - (width + 1)
+    return LeastSquares(n, mx, my, slopes, np.linalg.inv(xtx), rss / spare if spare > 0 else float("nan"))
+
+
+def fit_ols(df: DataFrame, width: int, x_col: str = "x", y_col: str = "y"):
+    """(coefficients, standard errors, n) of :func:`fit_least_squares`, intercept first."""
+    fit = fit_least_squares(df, width, x_col, y_col)
+    return fit.coefficients(), np.sqrt(np.diag(fit.covariance())), fit.n

@@ -12,11 +12,13 @@
 from __future__ import annotations
 
 import math
+import warnings
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yardline.operators.glm import fit_logistic_map
+from yardline.operators.glm import fit_logistic_map, linear_form, quadratic_form
 from yardline.operators.logit_posterior import posterior_grid, softplus, summarize_posterior
 from yardline.plans import cohorts
 from yardline.plans.cohorts import DEFAULT_SEASON
@@ -26,6 +28,7 @@ PRIOR_SD = 5.0
 DENSITY_POINTS = 512
 DENSITY_HALF_WIDTH = 4.0     # coefficient density grids span estimate +/- 4 sd
 REPLICATE_GRID_POINTS = 2001
+BAND_SDS = 1.959964          # half width of a 95% band
 
 POSTERIOR_COLUMNS = ("n", "k", "alpha_mean", "alpha_sd", "alpha_q025", "alpha_q975", "p_mean")
 
@@ -136,13 +139,17 @@ def _complete(cohort_full: DataFrame) -> DataFrame:
                              & F.col("injured").isNotNull())
 
 
+def covariates(levels: list[str]) -> list[Column]:
+    """Dummies of the non-baseline positions, height and weight of a cohort row."""
+    dummies = [(F.col("pos") == F.lit(lv)).cast("double") for lv in levels[1:]]
+    return [*dummies, F.col("height").cast("double"), F.col("weight").cast("double")]
+
+
 def build_design_matrix(cohort_full: DataFrame, levels: list[str] | None = None) -> DataFrame:
     """``player, y, x``: x = dummies of the non-baseline positions, height, weight."""
     levels = design_levels(cohort_full) if levels is None else levels
-    dummies = [(F.col("pos") == F.lit(lv)).cast("double") for lv in levels[1:]]
-    x = F.array(*dummies, F.col("height").cast("double"), F.col("weight").cast("double"))
     return _complete(cohort_full).select("player", F.col("injured").cast("int").alias("y"),
-                                         x.alias("x"))
+                                         F.array(*covariates(levels)).alias("x"))
 
 
 def build_table_shape(design: DataFrame) -> DataFrame:
@@ -155,15 +162,42 @@ def build_table_shape(design: DataFrame) -> DataFrame:
                       F.coalesce(F.max(F.size("x")), F.lit(0)).cast("int").alias("k"))
 
 
+def fit_injury_regression(complete: DataFrame, levels: list[str], prior_sd: float):
+    """Posterior mode and covariance of the injury regression; warns of an unfinished fit."""
+    beta, cov, steps, converged = fit_logistic_map(build_design_matrix(complete, levels),
+                                                   len(covariates(levels)), prior_sd)
+    if not converged:
+        warnings.warn(f"the injury regression has not converged after {steps} steps", stacklevel=2)
+    return beta, cov
+
+
+def build_player_injury_risk(cohort_full: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
+    """Injury probability of each complete cohort row under the fitted regression, with a 95% band.
+
+    The band comes from the standard deviation of the row's log-odds, for which the
+    coefficients' whole covariance is used.  An empty cohort gives no rows.
+    """
+    complete = pin(_complete(cohort_full))
+    levels = design_levels(complete)
+    x = [F.lit(1.0), *covariates(levels)]
+    beta, cov = fit_injury_regression(complete, levels, prior_sd) if levels else (np.zeros(len(x)), np.eye(len(x)))
+    scored = complete.select("player", "pos", F.col("injured").cast("int").alias("injured"),
+                             linear_form(x, beta).alias("m"), F.sqrt(quadratic_form(x, cov)).alias("sd"))
+
+    def chance(log_odds: Column) -> Column:
+        return 1 / (1 + F.exp(-log_odds))
+    reach = F.lit(BAND_SDS) * F.col("sd")
+    return scored.select("player", "pos", "injured", chance(F.col("m")).alias("probability"),
+                         chance(F.col("m") - reach).alias("lower"), chance(F.col("m") + reach).alias("upper"))
+
+
 def build_logit_regression(cohort_full: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
     """Posterior mode and Laplace sd per term of the injury logistic regression."""
     spark = cohort_full.sparkSession
     complete = pin(_complete(cohort_full))
     levels = design_levels(complete)
-    design = build_design_matrix(complete, levels)
-    width = len(levels) - 1 + 2
-    n = design.count()
-    beta, cov, _, _ = fit_logistic_map(design, width, prior_sd)
+    n = complete.count()
+    beta, cov = fit_injury_regression(complete, levels, prior_sd)
     terms = ["alpha"] + [f"pos{lv}" for lv in levels[1:]] + ["height", "weight"]
     rows = [(t, float(b), float(cov[i, i]) ** 0.5, n) for i, (t, b) in enumerate(zip(terms, beta))]
     return spark.createDataFrame(rows, "term string, estimate double, sd double, n bigint")
@@ -275,6 +309,11 @@ def logit_regression(spark: SparkSession, folder: str, season: int = DEFAULT_SEA
     return build_logit_regression(cohorts.injury_cohort_full(spark, folder, season))
 
 
+def player_injury_risk(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    """Injury probability of every player of the regression cohort."""
+    return build_player_injury_risk(cohorts.injury_cohort_full(spark, folder, season))
+
+
 def injury_risk_by_position_study(spark: SparkSession, folder: str,
                                   season: int = DEFAULT_SEASON) -> DataFrame:
     """Whole injury-risk job: cohort, pooled and per-position posteriors, predictive checks."""
