@@ -89,8 +89,8 @@ def test_alike_texts_inside_a_crowded_band_meet(spark):
     ends = {tuple(r) for r in minhash.candidate_pairs(marked).collect()}
     assert (201, 100) not in ends and len(ends) == 2 * 298 + 1
     apart, joined = (spark.createDataFrame(rows, "node long, component long") for rows in ([], [(100, 100), (201, 100)]))
-    assert [tuple(r) for r in minhash.pairs_between_groups(marked, apart).collect()] == [(201, 100)]
-    assert minhash.pairs_between_groups(marked, joined).isEmpty()
+    assert [tuple(r) for r in minhash.pairs_between_groups(minhash.mixed_blocks(marked, apart)).collect()] == [(201, 100)]
+    assert minhash.pairs_between_groups(minhash.mixed_blocks(marked, joined)).isEmpty()
 
 
 def test_near_copies(spark, odd_documents, no_documents):

@@ -9,8 +9,10 @@ Near copies are found by bands: texts that agree in all values of a band are
 candidates, and the Jaccard similarity of their real shingle sets decides.  Copies of
 one text are first reduced to one representative.  Each representative is then compared
 with the first and the last of every band it is in, which joins most groups.  Where a
-band still holds several groups, the fingerprints of its members are compared in blocks,
-and pairs from different groups that look alike are verified too, so no link is lost.
+band still holds several groups, its members are compared with its most central text:
+edited copies are often less like each other than like the text they come from.  What is
+left is compared in blocks of fingerprints, and pairs from different groups that look
+alike are verified too, so no link is lost.
 
 Defined cases: NULL counts as empty; a text of fewer than five words is one shingle,
 and all texts without words are alike; equal texts have equal fingerprints; repeated
@@ -32,11 +34,12 @@ from yardline.llm.text_columns import for_each
 from yardline.session import pin
 
 SHINGLE_WORDS = 5
-HASHES, BAND = 64, 4  # values in a fingerprint and in one of its bands
+HASHES, BAND = 64, 5  # values in a fingerprint and in one of its bands; the last 4 are in no band
 SIMILAR = 0.8
 PLAUSIBLE = 0.6  # share of equal values from which a pair is verified; similar texts have 0.8 +- 0.05 or more
 BLOCK = 128  # fingerprints of a band that are compared with as many others at once
 AT_ONCE = 512  # shingles hashed together, so that the values stay in the processor's cache
+CENTRES = 4  # most central texts that a band's members are compared with, one after the other
 BROADCAST_IDS = 1_000_000  # longer lists of candidates are joined by a shuffle
 FACTORS, SHIFTS = np.random.default_rng(5).integers(0, 1 << 63, (2, HASHES, 1), np.uint64) * 2 + 1
 WORD_FACTORS = np.random.default_rng(6).integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) * 2 + 1
@@ -90,20 +93,24 @@ def candidate_pairs(marked: DataFrame) -> DataFrame:
     return met.where("id <> end").select(F.greatest("id", "end").alias("a"), F.least("id", "end").alias("b")).distinct()
 
 
-def alike(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-    """Ids of two blocks whose fingerprints look alike though their groups differ."""
-    for batch in batches:
-        found = []
-        for ids, groups, marks, other_ids, other_groups, other_marks in zip(*batch):
-            one, other = (np.frombuffer(b"".join(m), "<u2").reshape(-1, HASHES) for m in (marks, other_marks))
-            near = (one[:, None] == other).mean(2) >= PLAUSIBLE
-            i, j = np.nonzero(near & (np.asarray(groups)[:, None] != np.asarray(other_groups)))
-            found.append((np.asarray(ids)[i], np.asarray(other_ids)[j]))
-        yield pd.DataFrame(found, columns=["a", "b"])
+def values_of(marks: pd.Series | np.ndarray) -> np.ndarray:
+    """The values of several fingerprints, a row for each."""
+    return np.frombuffer(b"".join(marks), "<u2").reshape(-1, HASHES)
+
+
+def plausible(pairs: DataFrame, marked: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose fingerprints in ``marked`` (id, mark) look alike."""
+    @F.pandas_udf("boolean")
+    def look_alike(ones: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series((values_of(ones) == values_of(others)).mean(1) >= PLAUSIBLE)
+
+    met = pairs.join(marked.select(F.col("id").alias("a"), F.col("mark").alias("one")), "a") \
+               .join(marked.select(F.col("id").alias("b"), F.col("mark").alias("other")), "b")
+    return met.where(look_alike("one", "other")).select("a", "b")
 
 
-def pairs_between_groups(marked: DataFrame, groups: DataFrame) -> DataFrame:
-    """``a, b``: ids that agree in a band and look alike, but are in different ``groups`` (node, component).
+def mixed_blocks(marked: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members ``m`` (id, component, mark) of the bands that hold several ``groups`` (node, component), in blocks.
 
     Bands of up to three texts are left out: there everyone has met the first and the last.
     """
@@ -114,9 +121,42 @@ def pairs_between_groups(marked: DataFrame, groups: DataFrame) -> DataFrame:
                                        F.max("component").alias("high")).where("size > 3 and low < high")
     members = (banded.join(mixed.select("band", F.ceil(F.col("size") / BLOCK).alias("blocks")), "band")
                      .withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).join(marked.select("id", "mark"), "id"))
-    blocks = pin(members.groupBy("band", "block").agg(
+    return pin(members.groupBy("band", "block").agg(
         F.collect_list(F.struct("id", "component", "mark")).alias("m"),
         F.min("component").alias("low"), F.max("component").alias("high")))
+
+
+def pairs_with_centre(blocks: DataFrame) -> DataFrame:
+    """``a, b``: members of a band from :func:`mixed_blocks`, each with the band's most central text."""
+    @F.pandas_udf("likeness double, at int")
+    def centre(marks: pd.Series) -> pd.DataFrame:
+        found = []
+        for block in marks:
+            values = values_of(block)
+            total = sum((values[:, k, None] == values[None, :, k]).sum(1) for k in range(HASHES)) / len(values)
+            found.append((float(total.max()), int(total.argmax())))
+        return pd.DataFrame(found, columns=["likeness", "at"])
+
+    best = blocks.select("band", "m", centre("m.mark").alias("c")).select("band", "c.likeness", F.expr("m[c.at]").alias("t"))
+    centres = best.groupBy("band").agg(F.max(F.struct("likeness", "t.id", "t.component")).alias("t"))
+    met = blocks.select("band", "m.id", "m.component").select("band", F.inline(F.arrays_zip("id", "component"))) \
+                .join(centres, "band").where("component <> t.component")
+    return met.select(F.greatest("id", "t.id").alias("a"), F.least("id", "t.id").alias("b")).distinct()
+
+
+def alike(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    """Ids of two blocks whose fingerprints look alike though their groups differ."""
+    for batch in batches:
+        found = []
+        for ids, groups, marks, other_ids, other_groups, other_marks in zip(*batch):
+            near = (values_of(marks)[:, None] == values_of(other_marks)).mean(2) >= PLAUSIBLE
+            i, j = np.nonzero(near & (np.asarray(groups)[:, None] != np.asarray(other_groups)))
+            found.append((np.asarray(ids)[i], np.asarray(other_ids)[j]))
+        yield pd.DataFrame(found, columns=["a", "b"])
+
+
+def pairs_between_groups(blocks: DataFrame) -> DataFrame:
+    """``a, b``: ids that share a band of :func:`mixed_blocks` and look alike, but are in different groups."""
     one, other = blocks.alias("one"), blocks.alias("other")
     met = one.join(other, F.expr("one.band = other.band and one.block <= other.block and "
                                  "least(one.low, other.low) < greatest(one.high, other.high)"))
@@ -151,11 +191,19 @@ def near_copies(documents: DataFrame) -> DataFrame:
     known = documents.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
     marked = pin(known.select("id", F.xxhash64("text").alias("content"), for_each(fingerprint, "text", "binary").alias("mark")))
     texts = pin(marked.groupBy("content", "mark").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    links = pin(similar_pairs(known, pin(candidate_pairs(texts))))
+    links = pin(similar_pairs(known, pin(plausible(candidate_pairs(texts), texts))))
     groups = connected_components(links)
-    more = pin(pairs_between_groups(texts, groups))
-    if not more.isEmpty():
-        groups = connected_components(links.union(similar_pairs(known, more)))
+    blocks = mixed_blocks(texts, groups)
+    for _ in range(CENTRES):
+        more = pin(similar_pairs(known, pin(plausible(pairs_with_centre(blocks), texts))))
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        groups = connected_components(links)
+        blocks = mixed_blocks(texts, groups)
+    rest = pin(pairs_between_groups(blocks))
+    if not rest.isEmpty():
+        groups = connected_components(links.union(similar_pairs(known, rest)))
     named = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").where(
         "component is not null or copies > 1")
     return marked.join(named.select("content", "mark", F.coalesce("component", "id").alias("group_id")),
