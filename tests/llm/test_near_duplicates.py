@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -80,17 +81,53 @@ def test_fingerprints_estimate_similarity():
     assert minhash.fingerprint(None) == minhash.fingerprint(" \n") != minhash.fingerprint("a")
 
 
+def test_sketches_tell_similar_texts():
+    def sketched(text):
+        return np.frombuffer(minhash.sketch(text), "<u4")
+    for size in (40, 5000):  # whole shingle sets, and cut ones
+        words = [f"w{i}" for i in range(size)]
+        near, far = (" ".join(words[:size - size // part] + ["x"] * (size // part)) for part in (20, 3))
+        texts = [" ".join(words), near, far, None]
+        found = minhash.may_be_similar(sketched(texts[0]), np.array([sketched(t) for t in texts]))
+        assert found.tolist() == [minhash.jaccard(texts[0], t) >= minhash.SIMILAR for t in texts] == [True, True, False, False]
+
+
+def test_edited_copies_of_one_text_are_grouped(spark):
+    rng = np.random.default_rng(9)
+    texts = []
+    for source in range(3):  # made-up texts; two copies of one differ from each other more than from their source
+        words = [f"s{source}w{i}" for i in range(400)]
+        texts.append(" ".join(words))
+        for copy in range(40):
+            edited = words.copy()
+            for at in rng.choice(400, 8, replace=False):
+                edited[at] = f"c{copy}x{at}"
+            texts.append(" ".join(edited))
+    order = rng.permutation(len(texts))
+    rows = [(int(i), texts[k]) for i, k in enumerate(order)]
+    found = {r["id"]: r["group_id"] for r in minhash.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    reached = {i: i for i, _ in rows}
+    for a, one in rows:  # every pair, by brute force
+        for b, other in rows[:a]:
+            if reached[a] != reached[b] and minhash.jaccard(one, other) >= minhash.SIMILAR:
+                low, high = sorted((reached[a], reached[b]))
+                reached = {k: low if v == high else v for k, v in reached.items()}
+    sizes = Counter(reached.values())
+    assert found == {k: v for k, v in reached.items() if sizes[v] > 1}
+
+
 def test_alike_texts_inside_a_crowded_band_meet(spark):
     marks = np.random.default_rng(3).integers(0, 1 << 16, (300, minhash.HASHES)).astype("<u2")
     marks[:, :minhash.BAND] = 7  # all agree in the first band
     marks[201] = marks[100]
     marks[201, minhash.BAND::minhash.BAND] += 1  # alike, but equal in no other band
     marked = spark.createDataFrame([(i, m.tobytes()) for i, m in enumerate(marks)], "id long, mark binary")
+    texts = spark.createDataFrame([(i, f"text of {i if i != 201 else 100} and no other") for i in range(300)], "id long, text string")
     ends = {tuple(r) for r in minhash.candidate_pairs(marked).collect()}
     assert (201, 100) not in ends and len(ends) == 2 * 298 + 1
     apart, joined = (spark.createDataFrame(rows, "node long, component long") for rows in ([], [(100, 100), (201, 100)]))
-    assert [tuple(r) for r in minhash.pairs_between_groups(minhash.mixed_blocks(marked, apart)).collect()] == [(201, 100)]
-    assert minhash.pairs_between_groups(minhash.mixed_blocks(marked, joined)).isEmpty()
+    assert [tuple(r) for r in minhash.pairs_between_groups(minhash.mixed_blocks(marked, apart), texts).collect()] == [(201, 100)]
+    assert minhash.pairs_between_groups(minhash.mixed_blocks(marked, joined), texts).isEmpty()
 
 
 def test_near_copies(spark, odd_documents, no_documents):

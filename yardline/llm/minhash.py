@@ -11,8 +11,9 @@ one text are first reduced to one representative.  Each representative is then c
 with the first and the last of every band it is in, which joins most groups.  Where a
 band still holds several groups, its members are compared with its most central text:
 edited copies are often less like each other than like the text they come from.  What is
-left is compared in blocks of fingerprints, and pairs from different groups that look
-alike are verified too, so no link is lost.
+left is compared in blocks, by fingerprint and then by a sketch that holds the smallest
+shingle hashes of a text (all of them, for texts of up to ``SKETCH`` shingles).  The few
+pairs from different groups that pass are verified too, so no link is lost.
 
 Defined cases: NULL counts as empty; a text of fewer than five words is one shingle,
 and all texts without words are alike; equal texts have equal fingerprints; repeated
@@ -38,6 +39,8 @@ HASHES, BAND = 64, 5  # values in a fingerprint and in one of its bands; the las
 SIMILAR = 0.8
 PLAUSIBLE = 0.6  # share of equal values from which a pair is verified; similar texts have 0.8 +- 0.05 or more
 BLOCK = 128  # fingerprints of a band that are compared with as many others at once
+SKETCH, UNUSED = 512, 0xFFFFFFFF  # shingle hashes in a sketch, and what fills a shorter one
+SLACK = 4 * (SIMILAR * (1 - SIMILAR) / SKETCH) ** 0.5  # four standard deviations of a similarity told from sketches
 AT_ONCE = 512  # shingles hashed together, so that the values stay in the processor's cache
 CENTRES = 4  # most central texts that a band's members are compared with, one after the other
 BROADCAST_IDS = 1_000_000  # longer lists of candidates are joined by a shuffle
@@ -144,33 +147,65 @@ def pairs_with_centre(blocks: DataFrame) -> DataFrame:
     return met.select(F.greatest("id", "t.id").alias("a"), F.least("id", "t.id").alias("b")).distinct()
 
 
+def sketch(text: str | None) -> bytes:
+    """The smallest shingle hashes of a text, in order, filled up to ``SKETCH`` values."""
+    least = np.unique(shingles(text))[:SKETCH]
+    return np.pad(least, (0, SKETCH - len(least)), constant_values=UNUSED).astype("<u4").tobytes()
+
+
+def may_be_similar(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which sketches in ``others`` (a row each) can belong to texts similar to that of ``one``.
+
+    Up to the smaller of two last values both sketches are whole, so the similarity of
+    the parts up to there estimates that of the texts, or is exact where nothing was cut.
+    """
+    last = np.minimum(others[:, -1], one[-1])
+    within = (others <= last[:, None]) & (others != UNUSED)
+    shared = (within & np.isin(others, one)).sum(1)
+    union = within.sum(1) + np.searchsorted(one[one != UNUSED], last, "right") - shared
+    return shared >= (SIMILAR - np.where(last == UNUSED, 1e-9, SLACK)) * union
+
+
 def alike(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-    """Ids of two blocks whose fingerprints look alike though their groups differ."""
+    """Ids of two blocks whose texts may be similar though their groups differ."""
     for batch in batches:
         found = []
-        for ids, groups, marks, other_ids, other_groups, other_marks in zip(*batch):
+        for ids, groups, marks, sketches, other_ids, other_groups, other_marks, other_sketches in zip(*batch):
             near = (values_of(marks)[:, None] == values_of(other_marks)).mean(2) >= PLAUSIBLE
-            i, j = np.nonzero(near & (np.asarray(groups)[:, None] != np.asarray(other_groups)))
+            near &= np.asarray(groups)[:, None] != np.asarray(other_groups)
+            ones, others = (np.frombuffer(b"".join(x), "<u4").reshape(-1, SKETCH) for x in (sketches, other_sketches))
+            for i in np.flatnonzero(near.any(1)):
+                near[i, near[i]] = may_be_similar(ones[i], others[near[i]])
+            i, j = np.nonzero(near)
             found.append((np.asarray(ids)[i], np.asarray(other_ids)[j]))
         yield pd.DataFrame(found, columns=["a", "b"])
 
 
-def pairs_between_groups(blocks: DataFrame) -> DataFrame:
-    """``a, b``: ids that share a band of :func:`mixed_blocks` and look alike, but are in different groups."""
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``texts`` (id, text) of some ``ids``, one for each."""
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return texts.join(ids, "id", "left_semi").dropDuplicates(["id"])
+
+
+def pairs_between_groups(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b``: ids that share a band of :func:`mixed_blocks` and may be similar, but are in different groups."""
+    members = blocks.select("band", "block", F.inline("m"))
+    sketches = texts_of(texts, pin(members.select("id").distinct())).select("id", for_each(sketch, "text", "binary").alias("sketch"))
+    blocks = pin(members.join(sketches, "id").groupBy("band", "block").agg(
+        F.collect_list(F.struct("id", "component", "mark", "sketch")).alias("m"),
+        F.min("component").alias("low"), F.max("component").alias("high")))
     one, other = blocks.alias("one"), blocks.alias("other")
     met = one.join(other, F.expr("one.band = other.band and one.block <= other.block and "
                                  "least(one.low, other.low) < greatest(one.high, other.high)"))
-    sides = [f"{side}.m.{field}" for side in ("one", "other") for field in ("id", "component", "mark")]
+    sides = [f"{side}.m.{field}" for side in ("one", "other") for field in ("id", "component", "mark", "sketch")]
     pairs = met.select(F.pandas_udf(alike, "a array<long>, b array<long>")(*sides).alias("p")).select("p.*").select(F.inline(F.arrays_zip("a", "b")))
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose ``texts`` (id, text) have a Jaccard similarity of at least ``SIMILAR``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    read = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    read = texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
 
     @F.pandas_udf("double")
     def similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -201,7 +236,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
         links = links.union(more)
         groups = connected_components(links)
         blocks = mixed_blocks(texts, groups)
-    rest = pin(pairs_between_groups(blocks))
+    rest = blocks if blocks.isEmpty() else pin(pairs_between_groups(blocks, known))
     if not rest.isEmpty():
         groups = connected_components(links.union(similar_pairs(known, rest)))
     named = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").where(
