@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from yardline.plans import quality
+from yardline.sources import profile
 from yardline.sources import csv as csv_source
 
 # made-up players, with blanks, quotes, commas, NA tokens and non-ASCII names
@@ -59,3 +60,16 @@ def test_player_bio_dates(spark):
     assert got["A"]["birth_year"] == 1977
     for bad in "CDEFGH":
         assert got[bad]["dob"] is None, bad
+
+
+def test_profile_finds_the_narrowest_type(spark, tmp_path):
+    path = tmp_path / "raw.csv"
+    path.write_text('''"whole","long","huge","part","mixed","none","sp ace.d"
+" 7 ","2147483648","99999999999999999999","1.0","1",NA,"a"
+"-07","1","1","-2","1e5","","a "
+NA,NA,NA,"2.50","2.","  ","A"
+''')
+    got = {r[0]: tuple(r[1:]) for r in profile.profile_columns(profile.read_text_columns(spark, str(path))).collect()}
+    assert got == {"whole": ("int", 3, 1, 2), "long": ("bigint", 3, 1, 2), "huge": ("double", 3, 1, 2),
+                   "part": ("double", 3, 0, 3), "mixed": ("string", 3, 0, 3), "none": ("string", 3, 3, 0),
+                   "sp ace.d": ("string", 3, 0, 2)}

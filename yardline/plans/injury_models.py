@@ -4,7 +4,8 @@
   integrated exactly on a grid (:mod:`yardline.operators.logit_posterior`);
 * predictive checks: the rate a replicate cohort would show, against the
   observed rates;
-* the distribution of the injured count in a replicate cohort;
+* the distribution of the injured count in a replicate cohort, pooled, per position and
+  over all positions;
 * the model matrix on position dummies, height and weight, and a logistic
   regression fitted by Newton steps (posterior mode, Laplace sd).
 """
@@ -13,8 +14,10 @@ from __future__ import annotations
 
 import math
 import warnings
+from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ PRIOR_SD = 5.0
 DENSITY_POINTS = 512
 DENSITY_HALF_WIDTH = 4.0     # coefficient density grids span estimate +/- 4 sd
 REPLICATE_GRID_POINTS = 2001
+COUNT_BLOCK = 4096
 BAND_SDS = 1.959964          # half width of a 95% band
 
 POSTERIOR_COLUMNS = ("n", "k", "alpha_mean", "alpha_sd", "alpha_q025", "alpha_q975", "p_mean")
@@ -100,34 +104,78 @@ def log_factorial(n: Column) -> Column:
     return F.when(n < 10, F.get(small, n.cast("int"))).otherwise(series)
 
 
-def build_replicate_rate_distribution(skill: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
-    """P(j injured of N) for j = 0..N, mixing the binomial over the pooled posterior.
+def replicate_count_chances(counts: DataFrame, group_cols: Sequence[str], prior_sd: float) -> DataFrame:
+    """``group_cols, n, j, probability``: chance of j injured in a replicate of each group of n players.
 
-    Each point of the posterior grid adds to the counts within nine standard
-    deviations of its mean (and twenty counts more); outside, the binomial adds
-    less than 1e-15.  So rows grow with the root of N, not with N.
+    The binomial is mixed over the group's posterior.  Each point of the posterior
+    grid adds to the counts within nine standard deviations of its mean (and twenty
+    counts more); outside, the binomial adds less than 1e-15.  So a group has rows in
+    the order of the root of n; counts without a row have no chance.
     """
-    spark = skill.sparkSession
-    counts = pooled_counts(skill)
-    size = int(counts.first()["n"])
-    if size == 0:
-        return spark.createDataFrame([], "j bigint, rate double, probability double")
-    n = F.lit(size).cast("long")
-    grid = posterior_grid(counts, [], prior_sd, REPLICATE_GRID_POINTS)
-    grid = grid.withColumn("omega", F.col("w") / F.sum("w").over(Window.partitionBy()))
-    chance = 1 / (1 + F.exp(-F.col("a")))
+    grid = posterior_grid(counts, group_cols, prior_sd, REPLICATE_GRID_POINTS)
+    grid = grid.withColumn("omega", F.col("w") / F.sum("w").over(Window.partitionBy(*group_cols)))
+    n, chance = F.col("n"), 1 / (1 + F.exp(-F.col("a")))
     reach = 9 * F.sqrt(n * chance * (1 - chance)) + 20
     near = F.sequence(F.greatest(F.floor(n * chance - reach), F.lit(0)), F.least(F.ceil(n * chance + reach), n))
-    pairs = grid.where("omega > 1e-15").select("a", "omega", F.explode(near).alias("j"))
+    pairs = grid.where("omega > 1e-15").select(*group_cols, "n", "a", "omega", F.explode(near).alias("j"))
     j = F.col("j")
     log_pmf = (log_factorial(n) - log_factorial(j) - log_factorial(n - j)
                - j * softplus(-F.col("a")) - (n - j) * softplus(F.col("a")))
-    mixed = pairs.groupBy("j").agg(F.sum(F.col("omega") * F.exp(log_pmf)).alias("probability"))
+    return pairs.groupBy(*group_cols, "n", "j").agg(F.sum(F.col("omega") * F.exp(log_pmf)).alias("probability"))
+
+
+def build_replicate_rate_distribution(skill: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
+    """P(j injured of N) for j = 0..N, mixing the binomial over the pooled posterior."""
+    spark = skill.sparkSession
+    counts = pooled_counts(skill)
+    size = int(counts.first()["n"])
+    if size == 0:
+        return spark.createDataFrame([], "j bigint, rate double, probability double")
+    mixed = replicate_count_chances(counts, [], prior_sd).select("j", "probability")
     every = spark.range(size + 1).select(F.col("id").alias("j")).join(mixed, "j", "left")
-    return every.select("j", (j / F.lit(float(size))).alias("rate"),
+    return every.select("j", (F.col("j") / F.lit(float(size))).alias("rate"),
                         F.coalesce("probability", F.lit(0.0)).alias("probability"))
 
 
+def _sum_of_counts(groups: pd.DataFrame) -> pd.DataFrame:
+    """Distribution of the sum of independent counts, given the distribution of each."""
+    parts = [(int(g["j"].min()), g) for _, g in groups.groupby("pos", dropna=False)]
+    lowest = sum(low for low, _ in parts)
+    length = sum(int(g["j"].max()) - low for low, g in parts) + 1
+    spectrum = 1.0  # a sum's distribution is the convolution of its parts': a product of transforms
+    for low, g in parts:
+        chances = np.zeros(length)
+        chances[g["j"].to_numpy() - low] = g["probability"]
+        spectrum = spectrum * np.fft.rfft(chances, 2 * length)
+    total = np.fft.irfft(spectrum, 2 * length)[:length]
+    return pd.DataFrame({"pos": None, "j": lowest + np.arange(length), "probability": np.maximum(total, 0.0)})
+
+
+def build_replicate_rates_by_position(skill: DataFrame, prior_sd: float = PRIOR_SD) -> DataFrame:
+    """P(j injured) in a replicate of each position (``pos``) and of all together (NULL ``pos``).
+
+    Positions have posteriors of their own and are independent, so the count over all of
+    them is distributed as the convolution of theirs.  One task computes it, from a few
+    positions' counts that have a chance: rows in the order of the root of the cohort's
+    size.  An empty cohort gives no rows.
+    """
+    counts = pin(counts_by_position(skill))
+    each = pin(replicate_count_chances(counts, ["pos"], prior_sd).select("pos", "j", "probability"))
+    shape = "pos string, j bigint, probability double"
+    overall = each.groupBy().applyInPandas(_sum_of_counts, shape)
+    chances = each.withColumn("overall", F.lit(False)).union(overall.withColumn("overall", F.lit(True)))
+    sizes = counts.select("pos", "n", F.lit(False).alias("overall")).union(
+        counts.agg(F.lit(None).cast("string"), F.sum("n").alias("n"), F.lit(True)).where("n > 0"))
+    # counts from 0 to n, in blocks, so that no array grows with n
+    first = F.explode(F.sequence(F.lit(0), F.col("n"), F.lit(COUNT_BLOCK)))
+    every = sizes.withColumn("_first", first).withColumn("j", F.explode(F.sequence(
+        F.col("_first"), F.least(F.col("_first") + COUNT_BLOCK - 1, F.col("n")))))
+    found = chances.select(F.col("pos").alias("_pos"), F.col("j").alias("_j"), F.col("overall").alias("_all"), "probability")
+    return every.join(found, F.col("pos").eqNullSafe(F.col("_pos")) & (F.col("j") == F.col("_j"))
+                      & (F.col("overall") == F.col("_all")), "left").select(
+        "pos", "j", (F.col("j") / F.col("n")).alias("rate"), F.coalesce("probability", F.lit(0.0)).alias("probability"))
+
+
 def design_levels(cohort_full: DataFrame) -> list[str]:
     """Distinct positions of the complete rows, in code-point order (a handful)."""
     rows = (_complete(cohort_full).select("pos").distinct().orderBy("pos").collect())
@@ -294,6 +342,11 @@ def replicate_rate_distribution(spark: SparkSession, folder: str,
     return build_replicate_rate_distribution(_skill(spark, folder, season))
 
 
+def replicate_rates_by_position(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    """Distribution of the injury rate in replicates of each position and of the whole cohort."""
+    return build_replicate_rates_by_position(_skill(spark, folder, season))
+
+
 def design_matrix(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """Model matrix of the regression cohort."""
     return build_design_matrix(cohorts.injury_cohort_full(spark, folder, season))
