@@ -8,7 +8,8 @@ with it.  Scripts, controls and media hold no page text.  Elements whose tag, ro
 class or id names something else (navigation, forms, adverts, comments, ...) are
 left out, unless they turn out to be wrappers: those around the article, and those with
 most of the page's text outside links where no article element beside them has any.  Names that only contain such a word
-(``overflow-hidden``) lower the points of the text inside.
+(``overflow-hidden``) lower the points of the text inside.  A header inside the main container
+is its headline if it has a heading and no links.
 
 Defined cases: NULL or empty HTML, or a page whose only text is links, gives an empty
 text; unclosed tags and a page cut off in the middle are read as browsers do;
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +102,10 @@ class _Page:
         self.tags, self.parents, self.skipped, self.in_article = ["html"], [0], [False], [False]
         self.doubts, self.weights = [0], [1.0]
         self.blocks: list[tuple[list[tuple[str, int, bool]], int]] = []  # (text, element, linked), element
+        self.headers: list[int] = []  # elements that may hold the headline of an article without an element of its own
         self._open, self._text, self._links = [0], [], 0
+        # places in _open of the open elements of each tag, and of all blocks and containers
+        self._places: dict[str | frozenset[str], list[int]] = defaultdict(list)
         self._read(source)
 
     def _read(self, source: str) -> None:
@@ -129,7 +134,7 @@ class _Page:
 
     def _finish_block(self) -> None:
         if self._text:
-            self.blocks.append((self._text, next((i for i in reversed(self._open) if self.tags[i] in BLOCKS), 0)))
+            self.blocks.append((self._text, self._open[self._innermost(BLOCKS)]))
             self._text = []
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -138,8 +143,7 @@ class _Page:
         if tag in BLOCKS:
             self._finish_block()
             if tag in PARAGRAPHS:  # a paragraph, list item or row ends the one before it
-                self._close_until({"p"} if tag not in ("li", "dt", "dd", "tr") else {"p", tag},
-                                  CONTAINERS - {"hr"})
+                self._close_until(("p", tag) if tag in ("li", "dt", "dd", "tr") else ("p",), (CONTAINERS,))
         elif tag in ("br", "td", "th", "img"):
             self._add(" ")
         if tag in VOID:
@@ -153,29 +157,40 @@ class _Page:
         starts = tag in ("article", "main")
         self.weights.append(LOWERED if self.doubts[-1] else 1.0 if starts else self.weights[above])
         self.in_article.append(inside or starts)
+        if tag == "header" and not inside and _doubt(tag, attributes, True) < 2:
+            self.headers.append(len(self.tags) - 1)
+        for kind in self._kinds(tag):
+            self._places[kind].append(len(self._open))
         self._open.append(len(self.tags) - 1)
         self._links += tag == "a"
 
-    def _close_until(self, tags: set[str], stop: frozenset[str]) -> None:
-        """Close the innermost open element of ``tags``, unless one of ``stop`` is inside it."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self.tags[self._open[depth]]
-            if tag in tags:
-                self._close(depth)
-                return
-            if tag in stop:
-                return
+    @staticmethod
+    def _kinds(tag: str) -> list[str | frozenset[str]]:
+        return [tag, *(kind for kind in (BLOCKS, CONTAINERS) if tag in kind)]
 
-    def _close(self, depth: int) -> None:
-        self._links -= sum(self.tags[i] == "a" for i in self._open[depth:])
-        del self._open[depth:]
+    def _innermost(self, *kinds: str | frozenset[str]) -> int:
+        """Place of the innermost open element of a tag or kind, 0 if there is none."""
+        return max([self._places[kind][-1] for kind in kinds if self._places[kind]], default=0)
+
+    def _close_until(self, tags: tuple[str, ...], stops: tuple[str | frozenset[str], ...]) -> None:
+        """Close the innermost open element of ``tags``, unless one of ``stops`` is inside it."""
+        place = self._innermost(*tags)
+        if place and place >= self._innermost(*stops):
+            self._close(place)
+
+    def _close(self, place: int) -> None:
+        for element in self._open[place:]:
+            self._links -= self.tags[element] == "a"
+            for kind in self._kinds(self.tags[element]):
+                self._places[kind].pop()
+        del self._open[place:]
 
     def _end(self, tag: str) -> None:
         if tag in BLOCKS:
             self._finish_block()
-            self._close_until({tag}, frozenset({"article", "body"}) - {tag})
+            self._close_until((tag,), ("article", "body"))
         else:
-            self._close_until({tag}, BLOCKS)
+            self._close_until((tag,), (BLOCKS,))
 
     def _left_out(self, *wrappers: list[bool]) -> list[bool]:
         """Elements named as something beside the article, unless they are wrappers, and all in them."""
@@ -194,6 +209,19 @@ class _Page:
                 found.append((text, holder, min(sum(len(p[0]) for p in pieces if p[2]), len(text))))
         return found
 
+    def _headlines(self, best: int, plain: list[int], links: list[int]) -> list[bool]:
+        """Headers in the best container that hold a heading and no links; those of a whole page are no headlines."""
+        found = [False] * len(self.tags)
+        if self.headers and self.tags[best] not in ("html", "body"):
+            inside, titled = found.copy(), found.copy()
+            for i in range(1, len(found)):
+                inside[i] = self.parents[i] == best or inside[self.parents[i]]
+            for i in range(len(found) - 1, 0, -1):
+                titled[self.parents[i]] |= titled[i] or self.tags[i] in HEADINGS and plain[i] > 0
+            for i in self.headers:
+                found[i] = inside[i] and titled[i] and not links[i]
+        return found
+
     def main_blocks(self) -> list[str]:
         """The texts of the best container and of the siblings kept with it."""
         n = len(self.tags)
@@ -238,6 +266,10 @@ class _Page:
         while around:
             path[around], around = True, self.parents[around]
         out = [False] * n if scattered else self._left_out(path, most)  # comments may hold articles too
+        headlines = self._headlines(best, plain, links)
+        if any(headlines) and not scattered:
+            blocks = self._texts(self._left_out(wrapper, most, headlines))
+            out = self._left_out(path, most, headlines)
         around = best  # an article element holds the whole article
         while around and self.tags[around] not in ("article", "main"):
             around = self.parents[around]
