@@ -8,7 +8,6 @@ from collections import Counter
 
 import numpy as np
 
-from yardline.llm import collocations
 from yardline.llm.collocations import PhraseTrie
 
 
@@ -83,3 +82,18 @@ def test_exact_scores(spark):
 def test_odd_documents(odd_documents, no_documents):
     assert collocations.collocations(odd_documents, 1).count() > 0
     assert collocations.collocations(no_documents).count() == 0
+
+
+def test_trie_with_wide_states_counts_exactly():
+    rng = np.random.default_rng(0)
+    words = rng.integers(1, 1 << 63, 5000, dtype=np.uint64)
+
+    def drawn(n):  # some words are followed by thousands of others
+        return words[np.minimum((rng.pareto(0.6, n) * 3).astype(np.int64), 4999)]
+    third = drawn(100_000)
+    third[::2] = 0
+    trie = PhraseTrie(np.unique(np.stack([drawn(100_000), drawn(100_000), third], 1), axis=0))
+    text = drawn(50_000).tolist()
+    seen = Counter((a, b, 0) for a, b in zip(text, text[1:])) + Counter(zip(text, text[1:], text[2:]))
+    found = trie.visits(np.array([*text, 0, 0, 0], np.uint64))[trie.ends]
+    assert found.tolist() == [seen[tuple(phrase)] for phrase in trie.phrases.tolist()]

@@ -43,6 +43,7 @@ ABSORBED = 50  # a phrase with this per cent of its occurrences in a longer cand
 UNKNOWN_LANGUAGE = "und"
 
 TRIE_PHRASES = 1 << 21  # phrases in a broadcast trie; more candidates make more tries
+SHARED_BASE = 8  # about as many words share a base of the trie
 FILTER_BITS = 26  # the filter of frequent parts has 2 ** 26 bits, 8 MB
 CHUNK = 1 << 22  # bytes of text that are split into words at once
 HELD = 1 << 21  # phrases that a task adds up before it passes them on
@@ -171,7 +172,9 @@ class PhraseTrie:
     """Double-array trie of phrases, given as rows of word hashes with zeros beyond the last word.
 
     A state is a place in the arrays.  From state ``s`` the word numbered ``w`` leads to
-    place ``base[s] + w``, if ``check`` names ``s`` there.
+    place ``base + w``, if ``check`` names that base there.  A state that many words may follow has
+    several bases in a row, and the last bits of ``w`` choose one: so few words share a base
+    that free places for them are soon found.
     """
 
     def __init__(self, phrases: np.ndarray) -> None:
@@ -193,16 +196,20 @@ class PhraseTrie:
     def _place(self, parents: np.ndarray, words: np.ndarray, leaves: np.ndarray) -> None:
         """Give every node a place.
 
-        Nodes with many children choose first.  All nodes of a round try a spot at random;
+        Bases with many children choose first.  All bases of a round try a spot at random;
         those whose children would meet taken places try again.  Only children go to what is left.
         """
-        order = np.argsort(parents, kind="stable")
-        inner, starts, counts = np.unique(parents[order], return_index=True, return_counts=True)
+        children = np.bincount(parents, minlength=len(parents) + 1)
+        masks = (1 << np.frexp(np.maximum(children - 1, 0) // SHARED_BASE)[1].astype(np.int64)) - 1
+        rows = np.cumsum(masks + 1) - masks - 1
+        owners = rows[parents] + (words & masks[parents])
+        order = np.argsort(owners, kind="stable")
+        inner, starts, counts = np.unique(owners[order], return_index=True, return_counts=True)
         room = len(parents) + 3 * int(counts[counts > 1].sum()) + 64
         size = room + len(self.words) + 1
         taken = np.zeros(size, bool)
         taken[0] = True
-        bases, places = np.zeros(len(parents) + 1, np.int64), np.zeros(len(parents) + 1, np.int64)
+        bases, places = np.zeros(int((masks + 1).sum()), np.int64), np.zeros(len(parents) + 1, np.int64)
         rng = np.random.default_rng(1)
         magnitude = np.frexp(counts)[1]
         for many in np.unique(magnitude[counts > 1])[::-1]:
@@ -224,17 +231,19 @@ class PhraseTrie:
         children = order[starts[single]]
         spots = np.nonzero(~taken)[0][:len(children)]
         bases[inner[single]], places[children + 1] = spots - words[children], spots
-        self.base, self.check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
-        self.base[places] = bases
-        self.check[places[1:]] = places[parents]
+        self.bases, self.check = bases.astype(np.int32), np.full(size, -1, np.int32)
+        self.row, self.mask = np.zeros(size, np.int32), np.zeros(size, np.int32)
+        self.row[places], self.mask[places] = rows, masks
+        self.check[places[1:]] = owners
         self.ends = places[leaves]  # the state in which each phrase ends
 
     def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The next state of each, -1 where the trie has no such phrase."""
-        spots = self.base[states] + words
+        owners = self.row[states] + (words & self.mask[states])
+        spots = self.bases[owners] + words
         found = (states >= 0) & (words >= 0) & (spots > 0) & (spots < len(self.check))
         spots[~found] = 0
-        return np.where(found & (self.check[spots] == states), spots, -1)
+        return np.where(found & (self.check[spots] == owners), spots, -1)
 
     def visits(self, codes: np.ndarray) -> np.ndarray:
         """How often each state is reached from all places of a row of word hashes."""
