@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from yardline.plans import cohorts, panel, projections, seasons
+from yardline.sources import stat_lines
+from yardline.sources.tables import read_tables
 
 RELATIONAL = [seasons.season_points, seasons.qb_anypa, seasons.sacks_by_season,
               seasons.lag_by_player, cohorts.injury_cohort_full, cohorts.injury_cohort_by_season,
@@ -88,3 +90,22 @@ def test_playoff_only_season_is_empty_in_the_panel_and_absent_from_totals(spark)
     assert len(by_season[2017]) == 18          # week 4 has two lines
     wide = panel.build_season_wide(offense, player, game).collect()
     assert [(r["seas"], r["games"], r["receptions"]) for r in wide] == [(2017, 2, 5)]
+
+
+def test_stat_lines_move_once_to_meet_their_game(spark, small):
+    accepted, _ = stat_lines.judge_lines(*read_tables(spark, small, "offense", "game", "player"))
+    moves = [line for line in plan_text(accepted).splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("gid" in line for line in moves) >= 1 and not any("player" in line or "tdret" in line for line in moves)
+
+
+def test_stat_lines_are_judged_by_game_and_player(spark):
+    # made-up lines: one comes twice, three fit no game or no player
+    offense = spark.createDataFrame([(1, "A", 7, 2000), (1, "A", 7, 2000), (1, "A", 8, 2000), (9, "A", 1, 2000), (1, "Z", 1, 2000),
+                                     (9, "Z", 1, 2000), (None, "A", 1, 2000), (1, None, 1, None)], "gid long, player string, py int, seas int")
+    game = spark.createDataFrame([(1, 2001, 3), (1, 2001, 2), (None, 2001, 1)], "gid long, seas int, wk int")
+    player = spark.createDataFrame([("A",), ("A",), (None,)], "player string")
+    accepted, refused = stat_lines.judge_lines(offense, game, player)
+    assert sorted(map(tuple, accepted.select("gid", "player", "py", "line_seas", "seas", "wk").collect())) == [
+        (1, "A", 7, 2000, 2001, 2), (1, "A", 8, 2000, 2001, 2)]
+    assert {(r["gid"], r["player"], r["reason"]) for r in refused.collect()} == {
+        (9, "A", "unknown_game"), (1, "Z", "unknown_player"), (9, "Z", "both"), (None, "A", "unknown_game"), (1, None, "unknown_player")}

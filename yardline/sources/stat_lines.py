@@ -18,38 +18,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yardline.operators.skew import hot_keys, salted_join
-from yardline.session import fresh_path
+from yardline.session import fresh_path, pin
 from yardline.sources.tables import read_table
 
 PLACED = ("seas", "wk")  # season and week, taken from the game
+BROADCAST_IDS = 1_000_000  # longer lists of unknown ids are joined by a shuffle
 
 
-def judge_lines(offense: DataFrame, game: DataFrame, player: DataFrame) -> DataFrame:
-    """Distinct stat lines with the season and week of their game, and a ``reason``.
+def absent(offense: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """``key``, ``no_<key>`` (true): the ids of ``offense`` that ``listed`` does not have."""
+    ids = pin(offense.select(key).where(F.col(key).isNotNull()).distinct().join(listed, key, "left_anti")
+                     .withColumn(f"no_{key}", F.lit(True)))
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
-    ``reason`` is NULL for a line of a known game and player, else ``unknown_game``,
-    ``unknown_player`` or ``both``.  The line's own season is renamed ``line_seas``.
-    Ids are compared exactly; a NULL id is unknown.  A game listed twice counts once,
-    with its earliest season and week.
-    """
-    lines = offense.distinct().withColumnRenamed("seas", "line_seas")
-    games = game.where("gid is not null").groupBy("gid").agg(F.min(F.struct(*PLACED)).alias("placed"))
-    players = player.where("player is not null").select("player").distinct().withColumn("listed", F.lit(True))
-    judged = salted_join(lines.join(games, "gid", "left"), players, "player", "left", hot_keys(offense, "player"))
-    no_game, no_player = F.col("placed").isNull(), F.col("listed").isNull()
-    reason = (F.when(no_game & no_player, "both").when(no_game, "unknown_game").when(no_player, "unknown_player"))
-    return judged.select(*lines.columns, "placed.*", reason.alias("reason"))
 
+def judge_lines(offense: DataFrame, game: DataFrame, player: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct stat lines: the accepted with season and week of their game, and the refused with a ``reason``.
+
+    The reason is ``unknown_game``, ``unknown_player`` or ``both``.  The line's own season
+    is renamed ``line_seas``.  Ids are compared exactly; a NULL id is unknown.  A game
+    listed twice counts once, with its earliest season and week.
 
-def stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path``, empty where nothing has been stored yet."""
+    Unknown ids are few, so they are looked up before any line moves.  Accepted lines then
+    move once, to their game, where equal lines meet as well.
+    """
+    lines = offense.withColumnRenamed("seas", "line_seas")
+    judged = lines.join(absent(offense, game, "gid"), "gid", "left").join(absent(offense, player, "player"), "player", "left")
+    no_game, no_player = (F.col(key).isNull() | F.col(f"no_{key}").isNotNull() for key in ("gid", "player"))
+    reason = F.when(no_game & no_player, "both").when(no_game, "unknown_game").when(no_player, "unknown_player")
+    games = game.groupBy("gid").agg(F.min(F.struct(*PLACED)).alias("placed"))
+    accepted = judged.where(~no_game & ~no_player).select(*lines.columns).repartition("gid").distinct().join(games, "gid")
+    return (accepted.select(*lines.columns, "placed.*"),
+            judged.where(no_game | no_player).select(*lines.columns, reason.alias("reason")).distinct())
+
+
+def stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path``, None where nothing has been stored yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return None
 
 
 def without(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
@@ -61,15 +71,17 @@ def without(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame
 def load_stat_lines(offense: DataFrame, game: DataFrame, player: DataFrame, path: str) -> None:
     """Add the lines of ``offense`` that are new to the tables under ``path``."""
     spark = offense.sparkSession
-    judged = judge_lines(offense, game, player)
-    columns = [c for c in judged.columns if c not in (*PLACED, "reason")]
-    accepted, refused = judged.where("reason is null").drop("reason"), judged.where("reason is not null").drop(*PLACED)
-    seasons = [r["seas"] for r in offense.select("gid").join(game.select("gid", "seas"), "gid").select("seas").distinct().collect()]
-    there = stored(spark, f"{path}/lines", accepted.schema).where(F.col("seas").isin(seasons) | F.col("seas").isNull())
+    accepted, refused = judge_lines(offense, game, player)
+    columns = [c for c in refused.columns if c != "reason"]
+    there = stored(spark, f"{path}/lines", accepted.schema)
+    if there is not None:
+        seasons = [r["seas"] for r in offense.select("gid").join(game.select("gid", "seas"), "gid").select("seas").distinct().collect()]
+        there = there.where(F.col("seas").isin(seasons) | F.col("seas").isNull())
     for rows, old, table, part in ((accepted, there, "lines", "seas"),
                                    (refused, stored(spark, f"{path}/quarantine", refused.schema), "quarantine", "reason")):
+        new = rows if old is None else without(rows, old, columns)
         # one write task for each part of a season, however many tasks found its lines
-        without(rows, old, columns).hint("rebalance", F.col(part)).write.mode("append").partitionBy(part).parquet(f"{path}/{table}")
+        new.hint("rebalance", F.col(part)).write.mode("append").partitionBy(part).parquet(f"{path}/{table}")
 
 
 def accepted_lines(offense: DataFrame, path: str) -> DataFrame:
