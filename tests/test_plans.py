@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from yardline.plans import cohorts, panel, projections, seasons
+from yardline.plans import cohorts, matchups, panel, projections, seasons
 from yardline.sources import stat_lines
 from yardline.sources.tables import read_tables
 
@@ -92,6 +92,13 @@ def test_playoff_only_season_is_empty_in_the_panel_and_absent_from_totals(spark)
     assert [(r["seas"], r["games"], r["receptions"]) for r in wide] == [(2017, 2, 5)]
 
 
+def test_points_allowed_are_never_summed_by_player(spark, small):
+    """Sums by player would fill a task's memory with as many groups as there are players."""
+    text = matchups.points_allowed_by_team(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    summed = [line for line in text.splitlines() if "Aggregate" in line and "sum(" in line]
+    assert summed and not any("player" in line for line in summed)
+
+
 def test_stat_lines_move_once_to_meet_their_game(spark, small):
     accepted, _ = stat_lines.judge_lines(*read_tables(spark, small, "offense", "game", "player"))
     moves = [line for line in plan_text(accepted).splitlines() if "Exchange hashpartitioning" in line]

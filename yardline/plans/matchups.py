@@ -32,16 +32,17 @@ def build_points_allowed(offense: DataFrame, player: DataFrame, game: DataFrame)
     """Fantasy points that each team allows per game to every skill position.
 
     A line counts against the other team of its game; lines of neither team drop.
-    Missing statistics count 0.  Lines are summed per player before they meet the
-    player table, so a placeholder id with many lines is a few rows there.
+    Missing statistics count 0.  Points are whole fiftieths, so they add up exactly in any
+    order.  Lines get their position before they are summed: seasons, teams and positions
+    are few, however many players there are.
     """
     games = game.where(F.col("wk").between(FIRST_WEEK, LAST_WEEK)).select("gid", "seas", "v", "h").distinct()
     against = F.when(F.col("team") == F.col("v"), F.col("h")).when(F.col("team") == F.col("h"), F.col("v"))
-    scored = (offense.select("gid", "player", "team", *SCORED_STATS).join(games, "gid").where("v <> h")
-                     .groupBy("seas", against.alias("team"), "player").agg(*[F.sum(s).alias(s) for s in SCORED_STATS])
-                     .join(skill_players(player).distinct(), "player")
-                     .groupBy("seas", "team", "pos1").agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in SCORED_STATS])
-                     .select("seas", "team", "pos1", fantasy_points("").cast("double").alias("points")))
+    known = offense.select("gid", "player", "team", *[F.coalesce(s, F.lit(0)).alias(s) for s in SCORED_STATS])
+    lines = known.select("gid", "player", "team", F.round(50 * fantasy_points("")).cast("long").alias("fiftieths"))
+    scored = (lines.join(games, "gid").where("v <> h").select("seas", against.alias("team"), "player", "fiftieths")
+                   .where("team is not null").join(skill_players(player).distinct(), "player")
+                   .groupBy("seas", "team", "pos1").agg((F.sum("fiftieths") / 50).alias("points")))
     teams = (games.select("seas", "gid", F.explode(F.array_distinct(F.array("v", "h"))).alias("team"))
                   .where("team is not null").groupBy("seas", "team").agg(F.count_distinct("gid").alias("games"))
                   .withColumn("pos1", F.explode(F.array(*map(F.lit, SKILL_POSITIONS)))))
