@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from yardline.llm import spelling_variants as sv
@@ -63,3 +64,12 @@ def test_vocabulary(spark, odd_documents, no_documents):
         + Counter(["uvre"] * 0)
     assert sv.spelling_variants(sv.vocabulary(odd_documents)).count() > 0
     assert sv.spelling_variants(sv.vocabulary(no_documents)).count() == 0
+
+
+def test_words_are_passed_on_before_they_fill_a_tasks_memory():
+    letters = "abcdefghijklmnopqrst"
+    words = ["".join(letters[i // 20 ** k % 20] for k in range(5)) for i in range(200_000)]
+    texts = pd.DataFrame({"text": [" ".join(words[i:i + 100]) for i in range(0, len(words), 100)] * 2})
+    frames = list(sv.counted_words(iter([texts])))
+    assert max(map(len, frames)) < 70_000
+    assert pd.concat(frames).groupby("word")["n"].sum().to_dict() == dict.fromkeys(words, 2)

@@ -28,7 +28,7 @@ from yardline.session import pin
 
 MIN_LENGTH, MIN_COUNT = 5, 3  # code points and occurrences of a word in the vocabulary
 AHEAD = 2  # a form is at least this many times as common as the word
-HELD = 1 << 20  # distinct words that a task counts before it passes them on
+HELD = 1 << 16  # distinct words or pairs of words that a task holds before it passes them on
 
 #: The letters A to Z, a to z and U+00C0 to U+00FF in Latin-1, A to Z in lower case; blanks for the rest.
 LETTERS = bytes((c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 192 else 32) for c in range(256))
@@ -39,23 +39,26 @@ def letter_runs(text: str) -> bytes:
     return text.encode("latin-1", "replace").translate(LETTERS)
 
 
+def counted_words(batches: Iterator[pd.DataFrame], min_length: int = MIN_LENGTH) -> Iterator[pd.DataFrame]:
+    """``word, n``: runs of letters in the texts, some at a time; a word may come again."""
+    def frame() -> pd.DataFrame:
+        return pd.DataFrame({"word": [w.decode("latin-1") for w in counts], "n": list(counts.values())})
+
+    counts: Counter[bytes] = Counter()
+    for batch in batches:
+        for text in batch["text"]:
+            counts.update(w for w in letter_runs(text).split() if len(w) >= min_length)
+            if len(counts) >= HELD:
+                yield frame()
+                counts.clear()
+    if counts:
+        yield frame()
+
+
 def vocabulary(documents: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
     """``word, n``: runs of letters in the texts, A to Z in lower case, with their occurrences."""
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def frame() -> pd.DataFrame:
-            return pd.DataFrame([(w.decode("latin-1"), n) for w, n in counts.items()], columns=["word", "n"])
-
-        counts: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                counts.update(w for w in letter_runs(text).split() if len(w) >= min_length)
-                if len(counts) >= HELD:
-                    yield frame()
-                    counts.clear()
-        if counts:
-            yield frame()
-
-    words = documents.where("text is not null").select("text").mapInPandas(counted, "word string, n long")
+    words = documents.where("text is not null").select("text").mapInPandas(
+        lambda batches: counted_words(batches, min_length), "word string, n long")
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
