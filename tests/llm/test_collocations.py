@@ -98,3 +98,14 @@ def test_trie_with_wide_states_counts_exactly():
     seen = Counter((a, b, 0) for a, b in zip(text, text[1:])) + Counter(zip(text, text[1:], text[2:]))
     found = trie.visits(np.array([*text, 0, 0, 0], np.uint64))[trie.ends]
     assert found.tolist() == [seen[tuple(phrase)] for phrase in trie.phrases.tolist()]
+
+
+def test_tries_are_built_by_tasks(spark, monkeypatch):
+    """All candidates in one process would fill its memory."""
+    def built_here(*_):
+        raise AssertionError("a trie was built outside the tasks")
+    rows = [("en", "one two three four five six. two three, six one two")] * 12
+    documents = spark.createDataFrame(rows, "lang string, text string")
+    monkeypatch.setattr(collocations.PhraseTrie, "_place", built_here)
+    found = collocations.collocations(documents, 10, 50).collect()
+    assert sorted(tuple(r) for r in found) == plain_collocations(rows, 10, 50)

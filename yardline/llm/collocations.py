@@ -8,10 +8,11 @@ be frequent if the phrases inside it are.
    listed with Spark as numbers (a hash of each word, salted with the language), and those
    seen often enough become candidates.  Which parts may be frequent is told by a filter of
    fixed size; it never misses one.
-3. The candidates are laid out as double-array tries of at most ``TRIE_PHRASES`` phrases,
-   which are broadcast.  Every place in the texts starts in the root of a trie, and all
-   places take their next step together; the states in which phrases end are counted and
-   the counts of all shards of the text added up.
+3. The candidates are dealt out by their first two words and laid out as double-array tries,
+   one for each task and of about ``TRIE_PHRASES`` phrases at most.  Places in the texts at
+   which a candidate may begin go to the trie that would hold it and start in its root.  All
+   places take their next step together, and the states in which phrases end are counted.
+   No machine holds all candidates, and the texts are read once however many there are.
 
 The score of a phrase is its count squared over the product of the counts of its two
 parts, at the cut where that is lowest, in millionths and rounded down.  A phrase that
@@ -42,9 +43,10 @@ TOP = 2000  # phrases returned for each language
 ABSORBED = 50  # a phrase with this per cent of its occurrences in a longer candidate is left out
 UNKNOWN_LANGUAGE = "und"
 
-TRIE_PHRASES = 1 << 21  # phrases in a broadcast trie; more candidates make more tries
+TRIE_PHRASES = 1 << 18  # phrases in a trie; more candidates make more tries
 SHARED_BASE = 8  # about as many words share a base of the trie
 FILTER_BITS = 26  # the filter of frequent parts has 2 ** 26 bits, 8 MB
+PACKED = 11  # it is put together from packets of 2 ** 11 numbers of 32 bits
 CHUNK = 1 << 22  # bytes of text that are split into words at once
 HELD = 1 << 21  # phrases that a task adds up before it passes them on
 KEPT_WORDS = 1_000_000  # words whose hashes a task remembers
@@ -128,23 +130,28 @@ def part_filter(frequent: DataFrame, length: int) -> np.ndarray:
         phrases = np.stack([c.to_numpy().view(np.uint64) for c in codes], 1)
         return pd.Series((phrase_hash(phrases) >> np.uint64(64 - FILTER_BITS)).astype(np.int64))
 
+    def packet(key: tuple, numbers: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(1 << PACKED, "<u4")
+        bits[numbers["block"].to_numpy(np.int64) & (1 << PACKED) - 1] = numbers["bits"].to_numpy(np.int64)
+        return pd.DataFrame({"packet": key, "bits": [bits.tobytes()]})
+
     places = frequent.select(place(*CODES[:length]).alias("p"))
     blocks = places.groupBy(F.shiftright("p", 5).alias("block")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(p & 31 as int))")).alias("bits")).toPandas()
-    bits = np.zeros(1 << FILTER_BITS - 5, "<u4")
-    bits[blocks["block"].to_numpy(np.int64)] = blocks["bits"].to_numpy(np.int64)
-    return bits.view(np.uint8)
+        F.bit_or(F.expr("shiftleft(1L, cast(p & 31 as int))")).alias("bits"))
+    bits = np.zeros((1 << FILTER_BITS - 5 - PACKED, 4 << PACKED), np.uint8)
+    for row in blocks.groupBy(F.shiftright("block", PACKED).alias("packet")).applyInPandas(packet, "packet long, bits binary").collect():
+        bits[row["packet"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
 
 
-def candidates(documents: DataFrame, length: int, parts: np.ndarray, min_count: int = MIN_COUNT) -> DataFrame:
-    """``w0, w1, ...``: phrases of ``length`` words seen at least ``min_count`` times, listed among
-    those whose first and last ``length - 1`` words are in the filter ``parts``."""
-    shared = documents.sparkSession.sparkContext.broadcast(parts)
+def may_be_in(parts: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """Which ``phrases`` (rows of word hashes) the filter ``parts`` lets through."""
+    place = phrase_hash(phrases) >> np.uint64(64 - FILTER_BITS)
+    return parts[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
-    def may_be_frequent(phrases: np.ndarray) -> np.ndarray:
-        place = phrase_hash(phrases) >> np.uint64(64 - FILTER_BITS)
-        return shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
+def seen_phrases(documents: DataFrame, length: int, chosen: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``w0, w1, ..., n``: what ``chosen`` makes of the rows of ``length`` word hashes at all places, partly added up."""
     def added(held: list[np.ndarray]) -> pd.DataFrame:
         phrases = np.concatenate([np.empty((0, length), np.uint64), *held])
         _, first, counts = np.unique(phrase_hash(phrases), return_index=True, return_counts=True)
@@ -153,19 +160,28 @@ def candidates(documents: DataFrame, length: int, parts: np.ndarray, min_count:
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for _, _, codes in _code_arrays(batches):
-            phrases = np.lib.stride_tricks.sliding_window_view(codes, length)
-            phrases = phrases[(phrases > 0).all(1)]
-            phrases = phrases[may_be_frequent(phrases[:, 1:])]
-            held.append(phrases[may_be_frequent(phrases[:, :-1])])
+            held.append(chosen(np.lib.stride_tricks.sliding_window_view(codes, length)))
             size += len(held[-1])
             if size >= HELD:
                 yield added(held)
                 held, size = [], 0
         yield added(held)
 
-    codes = CODES[:length]
-    seen = _texts(documents).mapInPandas(listed, ", ".join(f"{c} long" for c in [*codes, "n"]))
-    return seen.groupBy(*codes).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
+    return _texts(documents).mapInPandas(listed, ", ".join(f"{c} long" for c in [*CODES[:length], "n"]))
+
+
+def candidates(documents: DataFrame, length: int, parts: np.ndarray, min_count: int = MIN_COUNT) -> DataFrame:
+    """``w0, w1, ...``: phrases of ``length`` words seen at least ``min_count`` times, listed among
+    those whose first and last ``length - 1`` words are in the filter ``parts``."""
+    shared = documents.sparkSession.sparkContext.broadcast(parts)
+
+    def may_be_frequent(phrases: np.ndarray) -> np.ndarray:
+        phrases = phrases[(phrases > 0).all(1)]
+        phrases = phrases[may_be_in(shared.value, phrases[:, 1:])]
+        return phrases[may_be_in(shared.value, phrases[:, :-1])]
+
+    seen = seen_phrases(documents, length, may_be_frequent)
+    return seen.groupBy(*CODES[:length]).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
 
 
 class PhraseTrie:
@@ -245,45 +261,55 @@ class PhraseTrie:
         spots[~found] = 0
         return np.where(found & (self.check[spots] == owners), spots, -1)
 
-    def visits(self, codes: np.ndarray) -> np.ndarray:
-        """How often each state is reached from all places of a row of word hashes."""
-        symbols = np.searchsorted(self.words, codes)
+    def passes(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each state is reached from ``places``, rows of word hashes that occur ``counts`` times."""
+        symbols = np.searchsorted(self.words, places)
         symbols[symbols == len(self.words)] = 0
-        symbols = np.where(self.words[symbols] == codes, symbols, -1).astype(np.int32)
-        starts = np.arange(len(codes) - self.phrases.shape[1])
-        states, total = np.zeros(len(starts), np.int32), np.zeros(len(self.check), np.int64)
+        symbols = np.where(self.words[symbols] == places, symbols, -1).astype(np.int32)
+        states, total = np.zeros(len(places), np.int32), np.zeros(len(self.check), np.int64)
         for level in range(self.phrases.shape[1]):
-            states = self.step(states, symbols[starts + level])
-            starts, states = starts[states >= 0], states[states >= 0]
-            total += np.bincount(states, minlength=len(total))
+            states = self.step(states, symbols[:, level])
+            symbols, counts, states = symbols[states >= 0], counts[states >= 0], states[states >= 0]
+            np.add.at(total, states, counts)
         return total
 
+    def visits(self, codes: np.ndarray) -> np.ndarray:
+        """How often each state is reached from all places of a row of word hashes."""
+        places = np.lib.stride_tricks.sliding_window_view(codes, self.phrases.shape[1])[:-1]
+        return self.passes(places, np.ones(len(places), np.int64))
+
+
+def count_in_trie(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``w0, w1, w2, a``: occurrences of phrases, which come first and with n = 0, at the places that follow."""
+    phrases, trie, total = [], None, 0
+    for batch in batches:
+        rows, counts = batch[CODES].to_numpy(np.int64).view(np.uint64), batch["n"].to_numpy(np.int64)
+        phrases.append(rows[counts == 0])
+        if counts.any() and any(map(len, phrases)):
+            trie = trie or PhraseTrie(np.concatenate(phrases))
+            total += trie.passes(rows[counts > 0], counts[counts > 0])
+    if trie:
+        found = total[trie.ends]
+        yield pd.DataFrame(trie.phrases[found > 0].view(np.int64), columns=CODES).assign(a=found[found > 0])
+
 
 def count_phrases(documents: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``w0, w1, w2, a``: occurrences of each of the stored ``phrases`` (w0, w1, w2)."""
-    context = documents.sparkSession.sparkContext
-    tries = max(1, -(-phrases.count() // TRIE_PHRASES))
-
-    def counter(number: int) -> Callable:
-        part = phrases.where(F.pmod(F.xxhash64(*CODES), F.lit(tries)) == number).toPandas()
-        if part.empty:
-            return lambda batches: iter(())
-        shared = context.broadcast(PhraseTrie(part[CODES].to_numpy(np.int64).view(np.uint64)))
-
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            trie = shared.value
-            total = np.zeros(len(trie.check), np.int64)
-            for _, _, codes in _code_arrays(batches):
-                total += trie.visits(codes)
-            found = total[trie.ends]
-            yield pd.DataFrame(trie.phrases[found > 0].view(np.int64), columns=CODES).assign(a=found[found > 0])
-        return count
-
-    texts, result = _texts(documents), None
-    for number in range(tries):
-        counted = texts.mapInPandas(counter(number), ", ".join(f"{c} long" for c in [*CODES, "a"]))
-        result = counted if result is None else result.union(counted)
-    return result.groupBy(*CODES).agg(F.sum("a").alias("a"))
+    """``w0, w1, w2, a``: occurrences of each of the stored ``phrases`` (w0, w1, w2).
+
+    The first two words of a longer phrase have to be among the phrases too.
+    """
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(part_filter(phrases, MAX_WORDS))
+
+    def may_begin(places: np.ndarray) -> np.ndarray:
+        places = places[may_be_in(shared.value, places[:, :2])]
+        places[~may_be_in(shared.value, places), 2:] = 0  # only the first two words can be a phrase
+        return places
+
+    tries = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-phrases.count() // TRIE_PHRASES))
+    met = phrases.select(*CODES, F.lit(0).cast("long").alias("n")).union(seen_phrases(documents, MAX_WORDS, may_begin))
+    return met.repartition(tries, *CODES[:2]).sortWithinPartitions("n").mapInPandas(
+        count_in_trie, ", ".join(f"{c} long" for c in [*CODES, "a"]))
 
 
 def cut_score(a: Column, left: Column, right: Column) -> Column:
