@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import time
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from yardline.functions.text import parse_month_day_year, strip
 from yardline.operators import upsert
 from yardline.operators.upsert import read_current, upsert_newest
 from yardline.plans import injury_models, projections
+from yardline.session import pin
 from yardline.streaming.projection_stream import maintain_latest_projections
 
 
@@ -78,3 +80,21 @@ def test_second_source_with_a_new_checkpoint_keeps_its_lines(spark, small, tmp_p
                                             str(tmp_path / f"checkpoint_{name}"), files_per_batch=100)
     keys = projections.PROJECTION_KEYS
     assert table.select(*keys).distinct().count() == lines.select(*keys).distinct().count()
+
+
+def test_pinned_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if os.path.basename(f).startswith("shuffle_")}
+
+    before = shuffled()
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    pinned = pin(counts)
+    until = time.monotonic() + 10  # files are removed in the background
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert sorted(map(tuple, pinned.collect())) == sorted(map(tuple, counts.collect())) == [(k, 100) for k in range(10)]
+    counts.count()
+    assert shuffled() - before  # other queries keep theirs
