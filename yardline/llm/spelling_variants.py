@@ -17,7 +17,7 @@ ignored; an empty vocabulary has no rows.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations, groupby
 
 import pandas as pd
@@ -39,14 +39,19 @@ def letter_runs(text: str) -> bytes:
     return text.encode("latin-1", "replace").translate(LETTERS)
 
 
-def counted_words(batches: Iterator[pd.DataFrame], min_length: int = MIN_LENGTH) -> Iterator[pd.DataFrame]:
+def texts_in(batch: pd.DataFrame) -> Iterable[str]:
+    return batch["text"]
+
+
+def counted_words(batches: Iterator[pd.DataFrame], min_length: int = MIN_LENGTH,
+                  texts: Callable[[pd.DataFrame], Iterable[str]] = texts_in) -> Iterator[pd.DataFrame]:
     """``word, n``: runs of letters in the texts, some at a time; a word may come again."""
     def frame() -> pd.DataFrame:
         return pd.DataFrame({"word": [w.decode("latin-1") for w in counts], "n": list(counts.values())})
 
     counts: Counter[bytes] = Counter()
     for batch in batches:
-        for text in batch["text"]:
+        for text in texts(batch):
             counts.update(w for w in letter_runs(text).split() if len(w) >= min_length)
             if len(counts) >= HELD:
                 yield frame()
@@ -55,10 +60,15 @@ def counted_words(batches: Iterator[pd.DataFrame], min_length: int = MIN_LENGTH)
         yield frame()
 
 
-def vocabulary(documents: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
-    """``word, n``: runs of letters in the texts, A to Z in lower case, with their occurrences."""
-    words = documents.where("text is not null").select("text").mapInPandas(
-        lambda batches: counted_words(batches, min_length), "word string, n long")
+def vocabulary(documents: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT,
+               texts: Callable[[pd.DataFrame], Iterable[str]] = texts_in, needs: tuple[str, ...] = ()) -> DataFrame:
+    """``word, n``: runs of letters in the texts, A to Z in lower case, with their occurrences.
+
+    ``texts`` can edit the texts of a batch, one at a time, on their way to the count; it is
+    given the column ``text`` and those that it ``needs``.
+    """
+    words = documents.where("text is not null").select("text", *needs).mapInPandas(
+        lambda batches: counted_words(batches, min_length, texts), "word string, n long")
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
