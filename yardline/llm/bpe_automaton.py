@@ -28,10 +28,12 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +43,8 @@ from yardline.sources.tables import read_table
 
 WORD_END = "</w>"
 TOKENIZER_FILE = "word_bpe_49k.json"
-KEPT_WORDS, KEPT_LENGTH, KEPT_ARCS = 400_000, 64, 2_000_000
+KEPT_WORDS, KEPT_LENGTH, KEPT_ARCS = 400_000, 64, 500_000
+TEXTS_AT_ONCE = 256  # texts whose ids a task holds before it passes them on
 # what the tokenizer's own patterns call white space, and the words between
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATOR_CONTROLS = re.compile("[\x1c-\x1f]")  # white space for str.split only
@@ -162,36 +165,40 @@ class WordTokenizer:
         self._labels = self._automaton.labels | {n: t for t, n in self._special.items()}
         self._numbers = {n: str(n) for n in self._labels}
         self._bytes = byte_characters()
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}  # packed: tuples take more than twice the memory
 
-    def _encode_part(self, part: str) -> tuple[int, ...]:
-        """Ids of a part of text without white space."""
+    def _encode_part(self, part: str) -> bytes:
+        """Packed ids of a part of text without white space."""
         plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-        ids = tuple(chain.from_iterable(
+        ids = array("i", chain.from_iterable(
             self._automaton.encode("".join(map(self._bytes.get, word.encode())) + WORD_END)
-            for word in WORDS.findall(plain)))
+            for word in WORDS.findall(plain))).tobytes()
         if len(part) <= KEPT_LENGTH:
             if len(self._known) >= KEPT_WORDS:
                 self._known.clear()
             self._known[part] = ids
         return ids
 
-    def _encode_plain(self, text: str) -> Iterator[tuple[int, ...]]:
+    def _encode_plain(self, text: str) -> Iterator[bytes]:
         parts = WHITE_SPACE.split(text) if SEPARATOR_CONTROLS.search(text) else text.split()
         known = self._known.get
         for part in parts:
             ids = known(part)
             yield self._encode_part(part) if ids is None else ids
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode_array(self, text: str | None) -> np.ndarray:
         """Token ids of a text; special tokens spelled out in it count as such."""
         ids, at = [], 0
         for found in self._special_pattern.finditer(text or ""):
-            ids += [*chain.from_iterable(self._encode_plain(text[at:found.start()])),
-                    self._special[found[0]]]
+            ids += self._encode_plain(text[at:found.start()])
+            ids.append(array("i", [self._special[found[0]]]).tobytes())
             at = found.end()
-        ids += chain.from_iterable(self._encode_plain((text or "")[at:]))
-        return ids
+        ids += self._encode_plain((text or "")[at:])
+        return np.frombuffer(b"".join(ids), np.intc)
+
+    def encode(self, text: str | None) -> list[int]:
+        """The same as a list."""
+        return self.encode_array(text).tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         """Labels of the arcs read, with blanks between."""
@@ -217,13 +224,19 @@ def read_description(path: str | None = None) -> str:
         return file.read()
 
 
+def encoded_parts(tokenizer: WordTokenizer, texts: pd.Series) -> Iterator[pd.Series]:
+    """Token ids of the texts, ``TEXTS_AT_ONCE`` at a time: those of a whole batch take more memory than its texts."""
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        yield pd.Series([tokenizer.encode_array(x) for x in texts.iloc[at:at + TEXTS_AT_ONCE]], dtype=object)
+
+
 def encode(text: Column, description: str) -> Column:
     """Column of texts to a column of token ids."""
     @F.pandas_udf("array<int>")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = _tokenizer(description)
         for batch in texts:
-            yield pd.Series([tokenizer.encode(x) for x in batch], dtype=object)
+            yield from encoded_parts(tokenizer, batch)
     return ids(text)
 
 
