@@ -7,7 +7,8 @@ from collections import Counter
 
 import numpy as np
 
-from yardline.llm import minhash, simhash_groups
+from yardline import session
+from yardline.llm import components, minhash, simhash_groups
 from yardline.llm.components import connected_components
 
 
@@ -72,6 +73,19 @@ def test_components_of_a_chain(spark):
         **dict.fromkeys(range(1, 41), 1), **dict.fromkeys((100, 101, 102), 100)}
 
 
+def test_stars_are_stored_once_and_read_by_few_tasks(spark, monkeypatch):
+    stored = []
+
+    def pin(df, *args):
+        stored.append(session.pin(df, *args))
+        return stored[-1]
+    monkeypatch.setattr(components, "pin", pin)
+    links = spark.createDataFrame([(1, k) for k in range(2, 50)] + [(60, 61)], "a long, b long").repartition(40)
+    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert found == {**dict.fromkeys(range(1, 50), 1), 60: 60, 61: 60}
+    assert [df.rdd.getNumPartitions() for df in stored] == [1]
+
+
 def test_fingerprints_estimate_similarity():
     words = [f"w{i}" for i in range(600)]
     one, other = " ".join(words), " ".join(words[:450] + [f"v{i}" for i in range(150)])

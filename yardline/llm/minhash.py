@@ -43,6 +43,7 @@ SKETCH, UNUSED = 512, 0xFFFFFFFF  # shingle hashes in a sketch, and what fills a
 SLACK = 4 * (SIMILAR * (1 - SIMILAR) / SKETCH) ** 0.5  # four standard deviations of a similarity told from sketches
 AT_ONCE = 512  # shingles hashed together, so that the values stay in the processor's cache
 CENTRES = 4  # most central texts that a band's members are compared with, one after the other
+TEXTS_PER_TASK = 10_000  # fingerprints that a task reads
 BROADCAST_IDS = 1_000_000  # longer lists of candidates are joined by a shuffle
 FACTORS, SHIFTS = np.random.default_rng(5).integers(0, 1 << 63, (2, HASHES, 1), np.uint64) * 2 + 1
 WORD_FACTORS = np.random.default_rng(6).integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) * 2 + 1
@@ -225,7 +226,8 @@ def near_copies(documents: DataFrame) -> DataFrame:
     """
     known = documents.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
     marked = pin(known.select("id", F.xxhash64("text").alias("content"), for_each(fingerprint, "text", "binary").alias("mark")))
-    texts = pin(marked.groupBy("content", "mark").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    texts = pin(marked.groupBy("content", "mark").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
+                TEXTS_PER_TASK)
     links = pin(similar_pairs(known, pin(plausible(candidate_pairs(texts), texts))))
     groups = connected_components(links)
     blocks = mixed_blocks(texts, groups)
